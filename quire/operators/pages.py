@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import (
@@ -21,6 +21,12 @@ from quire.operators.reports import comment_counts
 HOME_TEASER_WORDS, FEATURED_TEASER_WORDS, RELATED_TEASER_WORDS = 20, 15, 10
 
 
+def raw_media_url(path: str) -> Column:
+    """'/media/<path>' as stored, null when there is no image."""
+    c = F.col(path)
+    return F.when(c.isNotNull() & (c != ""), F.concat(F.lit("/media/"), c))
+
+
 def post_cards(posts: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
     """Home-page card fields of every visible post."""
     e = enrich_posts(posts, users, categories)
@@ -28,7 +34,7 @@ def post_cards(posts: DataFrame, users: DataFrame, categories: DataFrame) -> Dat
         "id",
         "title",
         F.concat(F.lit("/post/"), F.col("slug"), F.lit("/")).alias("url"),
-        media_url("featured_image").alias("image_url"),
+        raw_media_url("featured_image").alias("image_url"),
         teaser("excerpt", HOME_TEASER_WORDS).alias("teaser"),
         author_name("author_first_name", "author_last_name", "username").alias("author_name"),
         date_label("published_at", "short").alias("date_label"),
@@ -73,7 +79,7 @@ def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comm
         "title",
         "excerpt",
         body_html("content").alias("body_html"),
-        media_url("featured_image").alias("image_url"),
+        raw_media_url("featured_image").alias("image_url"),
         author_name("author_first_name", "author_last_name", "username").alias("author_name"),
         date_label("published_at", "short").alias("date_label"),
         "category_name",
