@@ -5,6 +5,10 @@ and one partitioned by a hot group puts that group in one task. Instead the
 rows are range-partitioned on (group, order) -- the order ends in a unique key,
 so the split is even however hot a group is -- and positions are assembled
 from per-range counts, which are tiny (at most ranges + groups rows).
+
+Range bounds come from sampling, so the ranged rows are checkpointed (to the
+cluster's checkpoint folder) before they are used twice: the counts and the
+rows then see the same ranges whatever the optimizer prunes or re-plans.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def position_in_order(
         # comes from the partition-local counter of monotonically_increasing_id.
         ranged = ranged.sortWithinPartitions(*order).withColumn(
             _I, F.monotonically_increasing_id() - F.shiftleft(F.col(_B).cast("long"), 33)
-        )
+        ).checkpoint(eager=True)
         counts = ranged.groupBy(_B).agg(F.count(F.lit(1)).alias(_N))
         offsets = counts.select(
             _B,
@@ -55,6 +59,7 @@ def position_in_order(
     # Grouped order: number rows within (range, group) -- a hot group spans many
     # ranges, so no task sees more than one range -- then add the counts of the
     # same group in earlier ranges.
+    ranged = ranged.checkpoint(eager=True)
     local = ranged.withColumn(_I, F.row_number().over(Window.partitionBy(_B, *by).orderBy(*order)))
     counts = ranged.groupBy(_B, *by).agg(F.count(F.lit(1)).alias(_N))
     offsets = counts.select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import feeds
-from quire.operators.posts import enrich_posts, published_posts, visible_posts
+from quire.operators import posts as post_sets
+from quire.operators.posts import visible_posts
 from quire.session import use_utc
 from quire.sources.tables import Site
 
@@ -77,17 +78,17 @@ def active_comments(spark: SparkSession, root: str) -> DataFrame:
     return feeds.active_comments(s.comments, s.posts)
 
 
-def enrich(spark: SparkSession, root: str) -> DataFrame:
+def enrich_posts(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
-    return enrich_posts(s.posts, s.users, s.categories).select(
+    return post_sets.enrich_posts(s.posts, s.users, s.categories).select(
         "id", "title", "author_id", "username", "category_id", "category_name", "category_slug"
     )
 
 
-def published(spark: SparkSession, root: str) -> DataFrame:
-    return published_posts(site(spark, root).posts).select("id", "slug", "title", "published_at")
+def published_posts(spark: SparkSession, root: str) -> DataFrame:
+    return post_sets.published_posts(site(spark, root).posts).select("id", "slug", "title", "published_at")
 
 
 def post_by_slug(spark: SparkSession, root: str, slug: str = FEATURED_SLUG) -> DataFrame:
     posts = site(spark, root).posts.where(F.col("slug") == F.lit(slug))
-    return published_posts(posts).select("id", "slug", "title", "author_id", "category_id", "published_at", "views")
+    return post_sets.published_posts(posts).select("id", "slug", "title", "author_id", "category_id", "published_at", "views")
