@@ -99,41 +99,58 @@ def read_png(blob: bytes | None) -> PngHeader | None:
 
 
 def _unfilter(raw: np.ndarray, rows: int, row_bytes: int, bpp: int) -> np.ndarray | None:
-    """Undo the per-scanline filters of one (sub)image."""
+    """Undo the per-scanline filters of one (sub)image.
+
+    'None' and 'Up' rows (the common ones) are whole-row vector operations in
+    wrapping uint8 arithmetic; 'Sub' is a cumulative sum along the row; only
+    'Average' and 'Paeth' step through the pixels of a row.
+    """
     lines = raw.reshape(rows, row_bytes + 1)
     kinds = lines[:, 0]
-    out = np.zeros((rows, row_bytes), dtype=np.uint8)
-    prev = np.zeros(row_bytes, dtype=np.int32)
-    for y in range(rows):
-        cur = lines[y, 1:].astype(np.int32)
+    if np.any(kinds > 4):
+        return None
+    data = lines[:, 1:]
+    out = np.empty((rows, row_bytes), dtype=np.uint8)
+    prev = np.zeros(row_bytes, dtype=np.uint8)
+    y = 0
+    while y < rows:
         k = kinds[y]
+        if k == 2:
+            np.add(data[y], prev, out=out[y])
+            prev = out[y]
+            y += 1
+            continue
+        if k == 0:
+            out[y] = data[y]
+            prev = out[y]
+            y += 1
+            continue
+        cur = data[y].astype(np.int32)
+        p32 = prev.astype(np.int32)
         if k == 0:
             rec = cur
         elif k == 1:
             pad = (-row_bytes) % bpp
             c = np.concatenate([cur, np.zeros(pad, np.int32)]).reshape(-1, bpp)
             rec = (np.cumsum(c, axis=0) % 256).reshape(-1)[:row_bytes]
-        elif k == 2:
-            rec = (cur + prev) % 256
-        elif k in (3, 4):
+        else:
             rec = np.zeros(row_bytes, dtype=np.int32)
             for i in range(0, row_bytes, bpp):
                 j = slice(i, min(i + bpp, row_bytes))
                 m = j.stop - j.start
                 left = rec[i - bpp : i - bpp + m] if i >= bpp else np.zeros(m, np.int32)
-                up = prev[j]
+                up = p32[j]
                 if k == 3:
                     rec[j] = (cur[j] + (left + up) // 2) % 256
                 else:
-                    ul = prev[i - bpp : i - bpp + m] if i >= bpp else np.zeros(m, np.int32)
-                    p = left + up - ul
-                    pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - ul)
+                    ul = p32[i - bpp : i - bpp + m] if i >= bpp else np.zeros(m, np.int32)
+                    pr = left + up - ul
+                    pa, pb, pc = np.abs(pr - left), np.abs(pr - up), np.abs(pr - ul)
                     pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, ul))
                     rec[j] = (cur[j] + pred) % 256
-        else:
-            return None
-        out[y] = rec
-        prev = rec
+        out[y] = rec.astype(np.uint8)
+        prev = out[y]
+        y += 1
     return out
 
 
@@ -208,7 +225,8 @@ def box_resize(img: np.ndarray, nw: int, nh: int) -> np.ndarray:
     h, w = img.shape[:2]
     ys = (np.arange(nh + 1) * h) // nh
     xs = (np.arange(nw + 1) * w) // nw
-    acc = np.add.reduceat(img.astype(np.float64), ys[:-1], axis=0)
+    # Rows first, one vector sum per target row, then the (smaller) columns.
+    acc = np.stack([img[ys[i] : ys[i + 1]].sum(axis=0, dtype=np.uint64) for i in range(nh)])
     acc = np.add.reduceat(acc, xs[:-1], axis=1)
-    counts = np.outer(np.diff(ys), np.diff(xs))[..., None]
-    return np.clip(np.rint(acc / counts), 0, 255).astype(np.uint8)
+    counts = np.outer(np.diff(ys), np.diff(xs))[..., None].astype(np.uint64)
+    return ((acc * 2 + counts) // (counts * 2)).astype(np.uint8)

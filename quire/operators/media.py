@@ -39,9 +39,22 @@ def png_info(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"readable": ok, "width": pd.array(ws, dtype="Int32"), "height": pd.array(hs, dtype="Int32")})
 
 
+def spread(df: DataFrame, key: str = "path") -> DataFrame:
+    """Hash-spread rows over at least two tasks per core before CPU-heavy decoding.
+
+    A media table stored as few large files would otherwise decode in as many
+    tasks as it has files; an already well-split scan is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * 2
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def decoded(media_files: DataFrame) -> DataFrame:
     """path, readable, width, height for every media file (decoded once per path)."""
-    return media_files.select("path", png_info("content").alias("i")).select("path", "i.*")
+    files = spread(media_files.select("path", "content"))
+    return files.select("path", png_info("content").alias("i")).select("path", "i.*")
 
 
 def _closer(lo: Column, hi: Column, err_lo: Column, err_hi: Column) -> Column:
@@ -132,19 +145,23 @@ def resized_pixels(content: pd.Series, new_w: pd.Series, new_h: pd.Series) -> pd
     return pd.DataFrame({"channels": pd.array(chans, dtype="Int32"), "pixels": blobs})
 
 
-def resize_images(posts: DataFrame, profiles: DataFrame, media_files: DataFrame) -> DataFrame:
+def resize_images(
+    posts: DataFrame, profiles: DataFrame, media_files: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """Pixel table of every image larger than its owner's box; originals stay as they are.
 
     One row per (path, target size): owners sharing a file and box share a row,
-    and only flagged files travel to the Python worker.
+    and only flagged files travel to the Python worker. ``resolved`` is the
+    output of ``process_media`` when the caller already has it.
     """
+    resolved = resolved if resolved is not None else process_media(posts, profiles, media_files)
     plans = (
-        process_media(posts, profiles, media_files)
+        resolved
         .where(F.col("status") == "resized")
         .select("path", "width", "height", "new_width", "new_height")
         .distinct()
     )
-    files = plans.join(media_files.select("path", "content"), "path")
+    files = spread(plans.join(media_files.select("path", "content"), "path"))
     px = files.select(
         "path", "width", "height", "new_width", "new_height",
         resized_pixels("content", "new_width", "new_height").alias("r"),

@@ -21,7 +21,7 @@ def process_media(spark: SparkSession, root: str, out: str | None = None) -> Dat
     resolved.write.mode("overwrite").parquet(f"{out}/resolved")
     back = spark.read.parquet(f"{out}/resolved")
     back.where(F.col("status").isin("missing", "unreadable")).write.mode("overwrite").parquet(f"{out}/problems")
-    media.resize_images(s.posts, s.profiles, s.media_files).write.mode("overwrite").parquet(f"{out}/pixels")
+    media.resize_images(s.posts, s.profiles, s.media_files, resolved=back).write.mode("overwrite").parquet(f"{out}/pixels")
     return back
 
 
