@@ -193,11 +193,14 @@ def seed_outcomes(posts: DataFrame, edits: DataFrame) -> DataFrame:
     """Outcome of an idempotent load of new posts matched on title."""
     new = edits.where((F.col("source") == "form") & F.col("post_id").isNull())
     held = distinct_posts(posts).where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("held"))
-    w = Window.partitionBy("title").orderBy("seq")
-    first = F.when(F.col("title").isNull(), F.lit(1)).otherwise(F.row_number().over(w))
-    j = new.join(held, "title", "left").withColumn("__nth", first)
+    # The first edit of a title (by seq) is the one that may insert; later ones repeat it.
+    first = new.where(F.col("title").isNotNull()).groupBy("title").agg(F.min("seq").alias("__first"))
+    j = new.join(held, "title", "left").join(first, "title", "left")
     outcome = (
-        F.when(F.col("held") >= 2, "ambiguous").when(F.col("held") == 1, "exists").when(F.col("__nth") > 1, "repeat").otherwise("inserted")
+        F.when(F.col("held") >= 2, "ambiguous")
+        .when(F.col("held") == 1, "exists")
+        .when(F.col("seq") > F.col("__first"), "repeat")
+        .otherwise("inserted")
     )
     return j.withColumn("outcome", outcome)
 

@@ -36,27 +36,44 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
     A distinct row is quarantined when its id breaks a field or parent rule
     (parents are checked against the distinct input, so quarantine does not
     cascade) or when it shares a unique key value with another distinct row.
+    Each table is checked against its own rules and links only.
     Returns (kept tables, quarantine rows of table_name, id, reasons).
     """
     distinct = {t: df.distinct() for t, df in tables.items()}
-    by_id = all_field_violations(distinct).select(
-        "table_name", "id", F.concat(F.lit("field:"), F.col("field"), F.lit(":"), F.col("rule")).alias("reason")
-    ).unionByName(
-        all_orphans(distinct).select("table_name", "id", F.concat(F.lit("orphan:"), F.col("parent_column")).alias("reason"))
-    )
-    keys = all_key_violations(distinct)
+    rules = field_rules()
+    empty = F.array().cast("array<string>")
     kept, quarantined = {}, []
     for t, d in distinct.items():
-        id_reasons = by_id.where(F.col("table_name") == t).groupBy("id").agg(F.collect_set("reason").alias("r_id"))
-        flagged = d.join(id_reasons, "id", "left")
-        reason_cols = [F.coalesce("r_id", F.array().cast("array<string>"))]
+        found = []
+        if t in rules:
+            found.append(
+                field_violations(d, t).select(
+                    "id", F.concat(F.lit("field:"), F.col("field"), F.lit(":"), F.col("rule")).alias("reason")
+                )
+            )
+        for child, col, parent in PARENT_LINKS:
+            if child == t and parent in distinct:
+                found.append(
+                    orphans(d, t, col, distinct[parent]).select("id", F.lit(f"orphan:{col}").alias("reason"))
+                )
+        flagged = d
+        reason_cols = []
+        if found:
+            id_reasons = _union(found).groupBy("id").agg(F.collect_set("reason").alias("__id_reasons"))
+            flagged = flagged.join(id_reasons, "id", "left")
+            reason_cols.append(F.coalesce("__id_reasons", empty))
         for k in UNIQUE_KEYS.get(t, []):
-            bad = keys.where((F.col("table_name") == t) & (F.col("key_column") == k)).select(
-                F.col("value").alias(f"__v_{k}"), F.lit(f"unique:{k}").alias(f"__r_{k}")
+            bad = (
+                d.where(F.col(k).isNotNull())
+                .groupBy(F.col(k).alias(f"__v_{k}"))
+                .agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1)
+                .select(f"__v_{k}", F.lit(f"unique:{k}").alias(f"__r_{k}"))
             )
-            flagged = flagged.join(bad, flagged[k].cast("string") == bad[f"__v_{k}"], "left").drop(f"__v_{k}")
-            reason_cols.append(F.when(F.col(f"__r_{k}").isNotNull(), F.array(F.col(f"__r_{k}"))).otherwise(F.array().cast("array<string>")))
-        flagged = flagged.withColumn("__reasons", F.array_sort(F.array_distinct(F.concat(*reason_cols))))
+            flagged = flagged.join(bad, flagged[k] == bad[f"__v_{k}"], "left").drop(f"__v_{k}")
+            reason_cols.append(F.when(F.col(f"__r_{k}").isNotNull(), F.array(F.col(f"__r_{k}"))).otherwise(empty))
+        reasons = F.array_sort(F.array_distinct(F.concat(*reason_cols))) if reason_cols else empty
+        flagged = flagged.withColumn("__reasons", reasons)
         kept[t] = flagged.where(F.size("__reasons") == 0).select(*d.columns)
         quarantined.append(
             flagged.where(F.size("__reasons") > 0).select(F.lit(t).alias("table_name"), "id", F.col("__reasons").alias("reasons"))

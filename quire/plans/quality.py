@@ -42,11 +42,12 @@ def load_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Dat
     held_back = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     rows = None
     for t, df in tables.items():
-        written = spark.read.parquet(f"{folder}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows_written"))
+        # Rows read and written come from file scans; distinct = written + quarantined.
         counts = df.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-            df.distinct().agg(F.count(F.lit(1)).alias("rows_distinct"))
-        ).crossJoin(written).select(F.lit(t).alias("table_name"), "*")
+            spark.read.parquet(f"{folder}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows_written"))
+        ).select(F.lit(t).alias("table_name"), "*")
         rows = counts if rows is None else rows.unionByName(counts)
+    q = F.coalesce("rows_quarantined", F.lit(0))
     return rows.join(held_back, "table_name", "left").select(
-        "table_name", "rows_read", "rows_distinct", F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"), "rows_written"
+        "table_name", "rows_read", (F.col("rows_written") + q).alias("rows_distinct"), q.alias("rows_quarantined"), "rows_written"
     )
