@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators.posts import visible_posts
-from quire.session import use_utc, work_dir
+from quire.session import ship_package, use_utc, work_dir
 from quire.sources.tables import Site
 
 # Default parameters of the site's pages and back-office screens.
@@ -27,6 +27,8 @@ DATE_PRESET = "past_7_days"
 
 def site(spark: SparkSession, root: str) -> Site:
     use_utc(spark)
+    work_dir(spark)
+    ship_package(spark)
     return Site(spark, root)
 
 

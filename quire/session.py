@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for day/month bucketing and date
@@ -32,12 +36,38 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, so a missing setting is an error.
+    It is the cluster's ``spark.checkpoint.dir``. A session on a cluster must
+    name it (jobs never fall back to a machine-local folder there); only a
+    local-mode session without one gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="quire-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers, once per context.
+
+    Jobs that run Python inside tasks (pandas UDFs) need it there; the zip is
+    built from this installed package and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    bundle = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="quire-zip-"), "quire"), "zip", os.path.dirname(package), "quire"
+    )
+    sc.addPyFile(bundle)
+    _SHIPPED.add(key)
