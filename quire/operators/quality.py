@@ -39,7 +39,9 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
     Each table is checked against its own rules and links only.
     Returns (kept tables, quarantine rows of table_name, id, reasons).
     """
-    distinct = {t: df.distinct() for t, df in tables.items()}
+    # Each distinct table feeds its own checks, its children's parent checks and
+    # both outputs; checkpoint it once so the de-duplicating shuffle runs once.
+    distinct = {t: df.distinct().checkpoint() for t, df in tables.items()}
     rules = field_rules()
     empty = F.array().cast("array<string>")
     kept, quarantined = {}, []
@@ -73,7 +75,8 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
             flagged = flagged.join(bad, flagged[k] == bad[f"__v_{k}"], "left").drop(f"__v_{k}")
             reason_cols.append(F.when(F.col(f"__r_{k}").isNotNull(), F.array(F.col(f"__r_{k}"))).otherwise(empty))
         reasons = F.array_sort(F.array_distinct(F.concat(*reason_cols))) if reason_cols else empty
-        flagged = flagged.withColumn("__reasons", reasons)
+        # Kept rows and quarantine both come from one pass over the flagged rows.
+        flagged = flagged.withColumn("__reasons", reasons).checkpoint()
         kept[t] = flagged.where(F.size("__reasons") == 0).select(*d.columns)
         quarantined.append(
             flagged.where(F.size("__reasons") > 0).select(F.lit(t).alias("table_name"), "id", F.col("__reasons").alias("reasons"))

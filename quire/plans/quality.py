@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,21 @@ def load_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Dat
     held.write.mode("overwrite").parquet(f"{out}/quarantine")
     folder = write_snapshot(kept, f"{out}/snapshot")
     held_back = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    rows = None
-    for t, df in tables.items():
-        # Rows read and written come from file scans; distinct = written + quarantined.
-        counts = df.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-            spark.read.parquet(f"{folder}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows_written"))
-        ).select(F.lit(t).alias("table_name"), "*")
-        rows = counts if rows is None else rows.unionByName(counts)
+    # Rows read and written come from file scans; distinct = written + quarantined.
+    read = _union_all(
+        df.select(F.lit(t).alias("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_read"))
+        for t, df in tables.items()
+    )
+    written = _union_all(
+        spark.read.parquet(f"{folder}/{t}.parquet").select(F.lit(t).alias("table_name"))
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
+        for t in tables
+    )
     q = F.coalesce("rows_quarantined", F.lit(0))
-    return rows.join(held_back, "table_name", "left").select(
+    return read.join(written, "table_name").join(held_back, "table_name", "left").select(
         "table_name", "rows_read", (F.col("rows_written") + q).alias("rows_distinct"), q.alias("rows_quarantined"), "rows_written"
     )
+
+
+def _union_all(frames) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
