@@ -131,3 +131,44 @@ def profile_owners(profiles: DataFrame, users: DataFrame) -> DataFrame:
     return profiles.join(u, "user_id", "left").select(
         "id", "user_id", "username", "email", F.concat(F.col("username"), F.lit("'s Profile")).alias("label")
     )
+
+
+# Display names of the post status values; any other stored value shows as is.
+STATUS_LABELS = {"draft": "Draft", "published": "Published"}
+
+
+def status_label(status: str) -> Column:
+    c = F.col(status)
+    out = F.when(c.isNull(), F.lit(None).cast("string"))
+    for value, label in STATUS_LABELS.items():
+        out = out.when(c == value, F.lit(label))
+    return out.otherwise(c)
+
+
+def row_labels(
+    categories: DataFrame, posts: DataFrame, comments: DataFrame, profiles: DataFrame, users: DataFrame
+) -> DataFrame:
+    """The display label of every record of the five tables, tagged with its table.
+
+    Categories show their name, posts their title (plus the status label),
+    comments 'Comment by NAME on TITLE', profiles "USERNAME's Profile" and
+    accounts their username. Each table keeps its own rows; the union adds no
+    shuffle beyond the two lookups the comment and profile labels need.
+    """
+
+    def tagged(df: DataFrame, table: str, status: Column | None = None) -> DataFrame:
+        return df.select(
+            F.lit(table).alias("table_name"),
+            F.col("id"),
+            F.col("label"),
+            (status if status is not None else F.lit(None).cast("string")).alias("status_label"),
+        )
+
+    p = distinct_posts(posts)
+    return (
+        tagged(categories.withColumn("label", F.col("name")), "category")
+        .unionByName(tagged(p.withColumn("label", F.col("title")), "post", status_label("status")))
+        .unionByName(tagged(comment_labels(comments, posts), "comment"))
+        .unionByName(tagged(profile_owners(profiles, users), "profile"))
+        .unionByName(tagged(users.withColumn("label", F.col("username")), "user"))
+    )

@@ -111,6 +111,11 @@ def comment_labels(spark: SparkSession, root: str) -> DataFrame:
     return pages.comment_labels(s.comments, s.posts)
 
 
+def row_labels(spark: SparkSession, root: str) -> DataFrame:
+    s = site(spark, root)
+    return pages.row_labels(s.categories, s.posts, s.comments, s.profiles, s.users)
+
+
 def post_cards(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return pages.post_cards(s.posts, s.users, s.categories)
@@ -141,6 +146,11 @@ def resolve_event_slugs(spark: SparkSession, root: str) -> DataFrame:
     return traffic.resolve_event_slugs(s.view_events, s.posts)
 
 
+def resolve_submission_slugs(spark: SparkSession, root: str) -> DataFrame:
+    s = site(spark, root)
+    return traffic.resolve_submission_slugs(s.comment_submissions, s.posts)
+
+
 def top_posts_approx(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return traffic.top_posts(s.posts, s.view_events)
