@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import slugify
 from quire.operators.posts import PUBLISHED, distinct_posts
+from quire.operators.ranking import carry_forward
 
 EXCERPT_CHARS = 200
 EXCERPT_MORE = "..."
@@ -140,9 +141,13 @@ def moderation_counts(comments: DataFrame, actions: DataFrame) -> DataFrame:
     acts = distinct_actions(actions).join(
         comments.select(F.col("id").alias("comment_id"), F.col("active").alias("stored")), "comment_id"
     )
-    # The flag before an action is the previous action's on that comment, else stored.
-    w = Window.partitionBy("comment_id").orderBy("ts", "action_id")
-    before = F.coalesce(F.lag("approve").over(w), F.col("stored"))
+    # The flag before an action is the previous action's on that comment, else
+    # stored. The previous row's value (null or not) is carried as a struct by a
+    # scan that splits a much-moderated comment over many tasks.
+    acts = carry_forward(
+        acts.withColumn("__flag", F.struct("approve")), ["comment_id"], [F.col("ts"), F.col("action_id")], ["__flag"]
+    )
+    before = F.when(F.col("__flag_before").isNotNull(), F.col("__flag_before.approve")).otherwise(F.col("stored"))
     flagged = acts.withColumn("changed", ~F.col("approve").eqNullSafe(before))
     per_action = flagged.groupBy("action_id").agg(
         F.count(F.lit(1)).alias("selected"), F.count_if("changed").alias("changed")

@@ -1,4 +1,4 @@
-"""Skew-safe dense positions in a total order, globally or within groups.
+"""Skew-safe positions and running values in a total order, globally or within groups.
 
 A window ``row_number`` without ``partitionBy`` pulls every row into one task,
 and one partitioned by a hot group puts that group in one task. Instead the
@@ -72,3 +72,43 @@ def position_in_order(
     cond = [local[_B] == offsets[_B]] + [local[b].eqNullSafe(offsets[b]) for b in by]
     out = local.join(offsets, cond).select(local["*"], offsets[_OFF])
     return out.withColumn(name, F.col(_OFF) + F.col(_I)).drop(_B, _I, _OFF)
+
+
+def carry_forward(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    cols: Sequence[str],
+    suffix: str = "_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``<c><suffix>`` = the last non-null ``c`` among earlier rows of the group.
+
+    "Earlier" is strictly before in ``order`` within the ``by`` group, which is
+    what ``last(c, ignorenulls=True)`` over a running window gives -- but that
+    window puts a hot group in one task. Here the rows are split into ranges of
+    (group, order) as for positions; each range scans its own rows, and the last
+    value of every earlier range of the same group is carried in from a per-range
+    summary (one row per range and group). ``order`` must be total. To carry the
+    previous row's value itself (null or not), wrap it in a struct first.
+    """
+    by_cols = [F.col(b) for b in by]
+    ranged, _ = _ranges(df, [*by_cols, *order], partitions)
+    ranged = ranged.checkpoint(eager=True)
+    before = Window.partitionBy(_B, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.last(c, True).over(before).alias(f"__l_{c}") for c in cols])
+    key = F.struct(*order)
+    tails = ranged.groupBy(_B, *by).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"__t_{c}") for c in cols]
+    )
+    earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(
+        F.col(_B).alias("__cb"),
+        *[F.col(b).alias(f"__cg_{b}") for b in by],
+        *[F.last(f"__t_{c}", True).over(earlier).alias(f"__c_{c}") for c in cols],
+    )
+    cond = [F.col(_B) == F.col("__cb")] + [F.col(b).eqNullSafe(F.col(f"__cg_{b}")) for b in by]
+    out = local.join(carried, cond).select(
+        *local.columns, *[F.coalesce(f"__l_{c}", f"__c_{c}").alias(f"{c}{suffix}") for c in cols]
+    )
+    return out.drop(_B, *[f"__l_{c}" for c in cols])
