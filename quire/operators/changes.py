@@ -187,8 +187,8 @@ def blank_profiles(new_users: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_new_ids(rows: DataFrame, existing: DataFrame, unique_col: str) -> DataFrame:
     """Give rows ids above the current maximum: max(id) + a unique positive key."""
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__top"))
-    return rows.crossJoin(top).withColumn("id", F.col("__top") + F.col(unique_col)).drop("__top")
+    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return rows.withColumn("id", top + F.col(unique_col))
 
 
 # ---------------------------------------------------------------- seeding

@@ -78,19 +78,15 @@ def last_feed_page(visible: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
         F.col("created_at").asc_nulls_first(),
         F.col("id").asc_nulls_first(),
     ]
-    totals = visible.agg(F.count(F.lit(1)).alias("n")).select(
-        "n", count_pages(F.col("n"), per_page).alias("num_pages")
-    )
+    # The row count is a scalar subquery: computed once, then a constant.
+    n = visible.agg(F.count(F.lit(1))).scalar()
+    num_pages = count_pages(n, per_page)
     tail = top_in_order(visible.select("id", "published_at", "created_at"), reverse, per_page, name="back")
-    fill = F.col("n") - per_page * (F.col("num_pages") - 1)
-    return (
-        tail.crossJoin(totals)
-        .where(F.col("back") <= fill)
-        .select(
-            F.col("num_pages").alias("page"),
-            (fill - F.col("back") + 1).cast("int").alias("slot"),
-            "id",
-        )
+    fill = n - per_page * (num_pages - 1)
+    return tail.where(F.col("back") <= fill).select(
+        num_pages.alias("page"),
+        (fill - F.col("back") + 1).cast("int").alias("slot"),
+        "id",
     )
 
 

@@ -90,11 +90,12 @@ def author_activity(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
 
 def site_stats(posts: DataFrame, categories: DataFrame) -> DataFrame:
     """Published posts, categories and total views of published posts, in one row."""
-    pub = published_posts(posts).agg(
-        F.count(F.lit(1)).alias("published_posts"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views")
+    cats = categories.agg(F.count(F.lit(1))).scalar()
+    return published_posts(posts).agg(
+        F.count(F.lit(1)).alias("published_posts"),
+        cats.alias("categories"),
+        F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
     )
-    cats = categories.agg(F.count(F.lit(1)).alias("categories"))
-    return pub.crossJoin(cats).select("published_posts", "categories", "total_views")
 
 
 def publish_date_buckets(posts: DataFrame) -> DataFrame:
@@ -104,13 +105,13 @@ def publish_date_buckets(posts: DataFrame) -> DataFrame:
         F.when(F.date_trunc("month", "lo") == F.date_trunc("month", "hi"), "day")
         .when(F.year("lo") == F.year("hi"), "month")
         .otherwise("year")
-        .alias("level")
     )
-    # The level is one value; the join keeps the bucketing a single distributed pass.
-    keyed = dated.crossJoin(span).select(
-        "level",
-        F.when(F.col("level") == "day", F.date_trunc("day", "published_at"))
-        .when(F.col("level") == "month", F.date_trunc("month", "published_at"))
+    # The level is one value (a scalar subquery), so bucketing stays one distributed pass.
+    level = span.scalar()
+    keyed = dated.select(
+        level.alias("level"),
+        F.when(level == "day", F.date_trunc("day", "published_at"))
+        .when(level == "month", F.date_trunc("month", "published_at"))
         .otherwise(F.date_trunc("year", "published_at"))
         .alias("bucket_start"),
     )
