@@ -141,6 +141,12 @@ def daily_post_traffic(spark: SparkSession, root: str) -> DataFrame:
     return traffic.daily_post_traffic(s.posts, s.view_events)
 
 
+def category_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted hits per category and UTC day, to chart category interest over time."""
+    s = site(spark, root)
+    return traffic.category_traffic_daily(s.posts, s.categories, s.view_events)
+
+
 def resolve_event_slugs(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return traffic.resolve_event_slugs(s.view_events, s.posts)
