@@ -88,6 +88,39 @@ def author_activity(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
     )
 
 
+def author_comment_response(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per author: dated published posts that drew an active comment, and the exact
+    median seconds from publication to the first active comment made after it.
+
+    The median needs each response's rank within its author, counted from both
+    ends; the two middle rows are where the ranks differ by at most one. Ranks
+    come from range-split positions, so an author with a third of all posts is
+    spread over many tasks, and nothing collects an author's values in one place.
+    """
+    pub = (
+        published_posts(posts)
+        .where(F.col("published_at").isNotNull())
+        .select(F.col("id").alias("post_id"), "author_id", "published_at")
+    )
+    firsts = (
+        comments.where(F.col("active"))
+        .select("post_id", "created_at")
+        .join(pub, "post_id")
+        .where(F.col("created_at") >= F.col("published_at"))
+        .groupBy("post_id", "author_id")
+        .agg(F.min("created_at").alias("first_at"), F.first("published_at").alias("published_at"))
+    )
+    seconds = F.unix_micros("first_at") - F.unix_micros("published_at")
+    resp = firsts.select("author_id", "post_id", (seconds / 1_000_000).alias("seconds"))
+    up = position_in_order(resp, [F.col("seconds"), F.col("post_id")], by=["author_id"], name="k_up")
+    both = position_in_order(up, [F.col("seconds").desc(), F.col("post_id").desc()], by=["author_id"], name="k_down")
+    middle = both.where(F.abs(F.col("k_up") - F.col("k_down")) <= 1)
+    return middle.groupBy("author_id").agg(
+        F.max(F.col("k_up") + F.col("k_down") - 1).alias("posts"),
+        F.avg("seconds").alias("median_seconds"),
+    )
+
+
 def site_stats(posts: DataFrame, categories: DataFrame) -> DataFrame:
     """Published posts, categories and total views of published posts, in one row."""
     cats = categories.agg(F.count(F.lit(1))).scalar()

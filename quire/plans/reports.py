@@ -38,6 +38,12 @@ def author_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.author_activity(s.users, s.posts, s.comments)
 
 
+def author_comment_response(spark: SparkSession, root: str) -> DataFrame:
+    """Per author, the median time from publication to the first active comment."""
+    s = site(spark, root)
+    return reports.author_comment_response(s.posts, s.comments)
+
+
 def site_stats(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return reports.site_stats(s.posts, s.categories)
