@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import exact_dedup, merge_dropout, mixing, quality, simhash
+from quire.llm import (
+    exact_dedup,
+    merge_dropout,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+    url_filter,
+    winnowing,
+)
 from quire.session import ship_package, work_dir
 
 # Shingle length and bit distance of near duplicates.
 SHINGLE_WORDS, BIT_DISTANCE = 4, 4
+# Hosts (with their subdomains) and paths that are taken or refused without a look at the URL's wording.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+END_OF_TEXT = 2
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +79,58 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def encode_with_dropout(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids under merge-dropout, decoded again as a check."""
     return merge_dropout.encode(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def compare_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how like it a half-replaced copy and the next document are.
+
+    The copy ends in the beginning of the next document, so half of it is known to
+    match: a check of what the fingerprints find.
+    """
+    text, other = F.col("text"), F.col("next_text")
+    half = F.floor(F.length(text) / 2).cast("int")
+    paired = winnowing.with_next(table(spark, root, "documents")).withColumn(
+        "edited", F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(other, F.lit(1), half))
+    )
+    marked = paired.select("*", winnowing.fingerprint(F.col("edited")).alias("edited_marks"))
+    return marked.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        winnowing.written(F.col("marks")).alias("fingerprint"),
+        winnowing.written(F.col("edited_marks")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        winnowing.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+    )
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by the language model."""
+    return url_filter.judge(table(spark, root, "pages"), URL_RULES)
+
+
+def write_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as files of token ids and list the documents found in them."""
+    docs = table(spark, root, "documents")
+    folder = f"{work_dir(spark)}/quire/tokens/{uuid.uuid4().hex}"
+    return token_files.read_documents(
+        token_files.write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT, folder), folder
+    )
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = F.col("spans")
+    base = F.filter(found, lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secret_scan.scan(table(spark, root, "documents")).select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.BASE_KINDS],
+        F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
+        secret_scan.written(found).alias("spans"),
+    )
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the unigram vocabulary."""
+    return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.memo import Memo
 from quire.session import ship_package
 
 SPACE = "▁"
@@ -51,7 +53,7 @@ class Codec:
             else:
                 self.pieces[piece] = (-sp.get_score(i), i)
                 self.raw.append(piece.replace(SPACE, " ").encode())
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self.known = [Memo(partial(self._cut, variant=v), MEMORY // VARIANTS) for v in range(VARIANTS)]
 
     def _cut(self, unit: str, variant: int) -> bytes:
         """Ids of one unit, as little-endian 32-bit integers."""
@@ -86,18 +88,8 @@ class Codec:
 
     def encode(self, text: str, variant: int = 0) -> np.ndarray:
         """Ids of a text. An empty text has none; others start with a space, as the models expect."""
-        known = self.known[variant]
-        found = []
-        for unit in _UNIT.findall(" " + text) if text else ():
-            ids = known.get(unit)
-            if ids is None:
-                ids = self._cut(unit, variant)
-                if len(unit) < 64:
-                    if len(known) >= MEMORY // VARIANTS:
-                        known.clear()
-                    known[unit] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<i4")
+        units = _UNIT.findall(" " + text) if text else []
+        return np.frombuffer(b"".join(map(self.known[variant].__getitem__, units)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
