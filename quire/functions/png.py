@@ -2,13 +2,14 @@
 
 A file counts as readable only when it is a complete, valid PNG: the
 signature, every chunk's CRC, an IHDR first, IDAT data that inflates to
-exactly the expected size, and a closing IEND.
+exactly the expected size with a known filter on every line, and a closing IEND.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -33,16 +34,24 @@ def _row_bytes(width: int, depth: int, color: int) -> int:
     return (width * CHANNELS[color] * depth + 7) // 8
 
 
-def _expected_size(width: int, height: int, depth: int, color: int, interlace: int) -> int:
-    if not interlace:
-        return height * (1 + _row_bytes(width, depth, color))
-    total = 0
-    for x0, y0, dx, dy in ADAM7:
-        pw = (width - x0 + dx - 1) // dx if width > x0 else 0
-        ph = (height - y0 + dy - 1) // dy if height > y0 else 0
-        if pw and ph:
-            total += ph * (1 + _row_bytes(pw, depth, color))
-    return total
+def _passes(width: int, height: int, interlace: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """x start, y start, x step, y step, width and height of each non-empty (sub)image."""
+    for x0, y0, dx, dy in ADAM7 if interlace else [(0, 0, 1, 1)]:
+        pw, ph = -((x0 - width) // dx), -((y0 - height) // dy)
+        if pw > 0 and ph > 0:
+            yield x0, y0, dx, dy, pw, ph
+
+
+def _well_filtered(data: bytes, width: int, height: int, depth: int, color: int, interlace: int) -> bool:
+    """Whether the scanlines fill ``data`` exactly and each names one of the five filters."""
+    at = 0
+    for *_, pw, ph in _passes(width, height, interlace):
+        step = 1 + _row_bytes(pw, depth, color)
+        kinds = data[at : at + ph * step : step]
+        if len(kinds) < ph or max(kinds) > 4:
+            return False
+        at += ph * step
+    return at == len(data)
 
 
 def read_png(blob: bytes | None) -> PngHeader | None:
@@ -93,64 +102,43 @@ def read_png(blob: bytes | None) -> PngHeader | None:
             return None
     except zlib.error:
         return None
-    if len(data) != _expected_size(w, h, depth, color, inter):
+    if not _well_filtered(data, w, h, depth, color, inter):
         return None
     return PngHeader(w, h, depth, color, inter, palette, data)
 
 
-def _unfilter(raw: np.ndarray, rows: int, row_bytes: int, bpp: int) -> np.ndarray | None:
-    """Undo the per-scanline filters of one (sub)image.
+def _step_through(kind: int, line: bytes, above: bytes, bpp: int) -> bytearray:
+    """Undo an 'Average' (3) or 'Paeth' (4) filter, whose bytes build on those to their left."""
+    row = bytearray(bpp) + line
+    above = bytes(bpp) + above
+    if kind == 3:
+        for i in range(bpp, len(row)):
+            row[i] = row[i] + (row[i - bpp] + above[i] >> 1) & 255
+    else:
+        for i in range(bpp, len(row)):
+            left, up, corner = row[i - bpp], above[i], above[i - bpp]
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            near = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
+            row[i] = row[i] + near & 255
+    return row[bpp:]
 
-    'None' and 'Up' rows (the common ones) are whole-row vector operations in
-    wrapping uint8 arithmetic; 'Sub' is a cumulative sum along the row; only
-    'Average' and 'Paeth' step through the pixels of a row.
-    """
+
+def _unfilter(raw: np.ndarray, rows: int, row_bytes: int, bpp: int) -> np.ndarray:
+    """Undo the per-scanline filters of one (sub)image."""
     lines = raw.reshape(rows, row_bytes + 1)
-    kinds = lines[:, 0]
-    if np.any(kinds > 4):
-        return None
-    data = lines[:, 1:]
-    out = np.empty((rows, row_bytes), dtype=np.uint8)
-    prev = np.zeros(row_bytes, dtype=np.uint8)
-    y = 0
-    while y < rows:
-        k = kinds[y]
-        if k == 2:
-            np.add(data[y], prev, out=out[y])
-            prev = out[y]
-            y += 1
-            continue
-        if k == 0:
-            out[y] = data[y]
-            prev = out[y]
-            y += 1
-            continue
-        cur = data[y].astype(np.int32)
-        p32 = prev.astype(np.int32)
-        if k == 0:
-            rec = cur
-        elif k == 1:
-            pad = (-row_bytes) % bpp
-            c = np.concatenate([cur, np.zeros(pad, np.int32)]).reshape(-1, bpp)
-            rec = (np.cumsum(c, axis=0) % 256).reshape(-1)[:row_bytes]
+    out, above = np.empty((rows, row_bytes), np.uint8), np.zeros(row_bytes, np.uint8)
+    for y, kind in enumerate(lines[:, 0].tolist()):
+        line = lines[y, 1:]
+        if kind == 0:
+            out[y] = line
+        elif kind == 1:
+            columns = np.pad(line, (0, -row_bytes % bpp)).reshape(-1, bpp)
+            out[y] = np.cumsum(columns, axis=0, dtype=np.uint8).reshape(-1)[:row_bytes]
+        elif kind == 2:
+            np.add(line, above, out=out[y])
         else:
-            rec = np.zeros(row_bytes, dtype=np.int32)
-            for i in range(0, row_bytes, bpp):
-                j = slice(i, min(i + bpp, row_bytes))
-                m = j.stop - j.start
-                left = rec[i - bpp : i - bpp + m] if i >= bpp else np.zeros(m, np.int32)
-                up = p32[j]
-                if k == 3:
-                    rec[j] = (cur[j] + (left + up) // 2) % 256
-                else:
-                    ul = p32[i - bpp : i - bpp + m] if i >= bpp else np.zeros(m, np.int32)
-                    pr = left + up - ul
-                    pa, pb, pc = np.abs(pr - left), np.abs(pr - up), np.abs(pr - ul)
-                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, ul))
-                    rec[j] = (cur[j] + pred) % 256
-        out[y] = rec.astype(np.uint8)
-        prev = out[y]
-        y += 1
+            out[y] = np.frombuffer(_step_through(kind, line.tobytes(), above.tobytes(), bpp), np.uint8)
+        above = out[y]
     return out
 
 
@@ -167,31 +155,18 @@ def _samples(lines: np.ndarray, width: int, depth: int, channels: int) -> np.nda
     return vals.reshape(h, width, 1)
 
 
-def decode_pixels(png: PngHeader) -> np.ndarray | None:
+def decode_pixels(png: PngHeader) -> np.ndarray:
     """Pixels as an (h, w, c) uint8 array: c is 1 (grey), 2, 3 (RGB) or 4 (RGBA)."""
     w, h, depth, color = png.width, png.height, png.depth, png.color
     ch = CHANNELS[color]
     bpp = max(1, ch * depth // 8)
     raw = np.frombuffer(png.data, dtype=np.uint8)
-    if not png.interlace:
-        lines = _unfilter(raw, h, _row_bytes(w, depth, color), bpp)
-        if lines is None:
-            return None
-        img = _samples(lines, w, depth, ch)
-    else:
-        img = np.zeros((h, w, ch), dtype=np.uint8)
-        pos = 0
-        for x0, y0, dx, dy in ADAM7:
-            pw = (w - x0 + dx - 1) // dx if w > x0 else 0
-            ph = (h - y0 + dy - 1) // dy if h > y0 else 0
-            if not (pw and ph):
-                continue
-            size = ph * (1 + _row_bytes(pw, depth, color))
-            lines = _unfilter(raw[pos : pos + size], ph, _row_bytes(pw, depth, color), bpp)
-            if lines is None:
-                return None
-            img[y0::dy, x0::dx] = _samples(lines, pw, depth, ch)
-            pos += size
+    img, pos = np.zeros((h, w, ch), dtype=np.uint8), 0
+    for x0, y0, dx, dy, pw, ph in _passes(w, h, png.interlace):
+        row = _row_bytes(pw, depth, color)
+        size = ph * (1 + row)
+        img[y0::dy, x0::dx] = _samples(_unfilter(raw[pos : pos + size], ph, row, bpp), pw, depth, ch)
+        pos += size
     if color == 0 and depth < 8:
         img = (img.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
     if color == 3:

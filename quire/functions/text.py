@@ -7,6 +7,7 @@ projection and stays in whole-stage code generation.
 from __future__ import annotations
 
 import unicodedata
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,6 +19,8 @@ from pyspark.sql.types import StringType
 # set (Java's (?U)\s) plus the four ASCII separators U+001C..U+001F.
 WS = r"[\s\x{1c}-\x{1f}]"
 WS_RE = "(?U)" + WS
+# The same characters one by one, for trimming.
+WS_CHARS = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # ASCII upper-case letters and their lower-case forms, for ASCII-only case folding.
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,13 +36,9 @@ SLUG_RE = r"\A[A-Za-z0-9_-]+\z"
 # from its UTF-8 bytes with upper-case hex.
 URL_SAFE_RE = r"[A-Za-z0-9_.\-~/!*()']"
 
-# A well-formed e-mail address: a dot-separated local part of ASCII letters,
-# digits and !#$%&'*+/=?^_`{|}~- , one '@', and two or more dot-separated
-# domain labels of letters, digits and inner hyphens, the last of 2+ letters.
-EMAIL_RE = (
-    r"\A[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+)*"
-    r"@([A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}\z"
-)
+# Characters of an e-mail address and its last domain label. Repeated groups are
+# avoided: their matching recurses, and a long address would exhaust the stack.
+EMAIL_RE = r"\A[A-Za-z0-9!#$%&'*+/=?^_`{|}~.-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 # A website value: http:// or https:// followed by a host.
 URL_FORM_RE = r"\Ahttps?://[^\s/?#]+"
@@ -59,18 +58,13 @@ def ascii_lower(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Strip Unicode white space at both ends; inner white space is kept."""
-    return F.regexp_replace(col_of(c), rf"(?U)\A{WS}+|{WS}+\z", "")
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def blank_to_empty(c: Column | str) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
-def is_blank(c: Column | str) -> Column:
-    """Null, '' or white space only."""
-    return F.coalesce(strip_ws(c) == "", F.lit(True))
-
-
 def words(c: Column | str) -> Column:
     """Split on runs of white space, dropping empty pieces; null gives []."""
     parts = F.split(blank_to_empty(c), WS_RE + "+")
@@ -104,6 +98,11 @@ def date_label(c: Column | str, style: str = "short") -> Column:
     return F.coalesce(F.date_format(col_of(c), DATE_STYLES[style]), F.lit(""))
 
 
+def moment(at: datetime) -> Column:
+    """A timestamp literal; a ``datetime`` without a zone is UTC, whatever the zone of the machine."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=timezone.utc))
+
+
 def html_escape(c: Column) -> Column:
     for raw, esc in HTML_ESCAPES:
         c = F.replace(c, F.lit(raw), F.lit(esc))
@@ -144,7 +143,16 @@ def media_url(path: Column | str) -> Column:
 
 
 def is_email(c: Column | str) -> Column:
-    return col_of(c).rlike(EMAIL_RE)
+    """A well-formed e-mail address.
+
+    The local part is dot-separated and the domain has two or more dot-separated
+    labels, the last of letters only; none is empty, and hyphens stand only
+    inside a domain label.
+    """
+    c = col_of(c)
+    domain = F.concat(F.lit("."), F.substring_index(c, "@", -1))
+    misplaced = c.startswith(".") | c.contains("..") | c.contains(".@") | domain.contains("..") | domain.contains(".-") | domain.contains("-.")
+    return c.rlike(EMAIL_RE) & ~misplaced
 
 
 @pandas_udf(StringType())
@@ -154,7 +162,7 @@ def _nfkd_ascii(s: pd.Series) -> pd.Series:
 
 
 # ASCII white space as Python's re \s sees it in an ASCII string.
-ASCII_WS = r"[ \t\n\x{0b}\f\r\x{1c}-\x{1f}]"
+ASCII_WS = r" \t\n\x{0b}\f\r\x{1c}-\x{1f}"
 
 
 def slugify(c: Column | str) -> Column:
@@ -166,6 +174,6 @@ def slugify(c: Column | str) -> Column:
     c = col_of(c)
     non_ascii = c.rlike(r"[^\x{00}-\x{7f}]")
     ascii_text = F.when(non_ascii, _nfkd_ascii(F.when(non_ascii, c))).otherwise(c)
-    kept = F.regexp_replace(F.lower(ascii_text), r"[^A-Za-z0-9_ \t\n\x{0b}\f\r\x{1c}-\x{1f}-]", "")
-    dashed = F.regexp_replace(kept, rf"(?:-|{ASCII_WS})+", "-")
-    return F.regexp_replace(dashed, r"\A[-_]+|[-_]+\z", "")
+    kept = F.regexp_replace(F.lower(ascii_text), rf"[^A-Za-z0-9_{ASCII_WS}-]", "")
+    dashed = F.regexp_replace(kept, rf"[{ASCII_WS}-]+", "-")
+    return F.btrim(dashed, F.lit("-_"))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import slugify
+from quire.functions.text import moment, slugify
 from quire.operators.posts import PUBLISHED, distinct_posts
 from quire.operators.ranking import carry_forward
 
@@ -39,7 +39,7 @@ def stamp_published(posts: DataFrame, now: datetime) -> DataFrame:
     stamp = (F.col("status") == PUBLISHED) & F.col("published_at").isNull()
     stamp = F.coalesce(stamp, F.lit(False))
     return distinct_posts(posts).withColumn("stamped", stamp).withColumn(
-        "published_at", F.when(stamp, F.lit(now)).otherwise(F.col("published_at"))
+        "published_at", F.when(stamp, moment(now)).otherwise(F.col("published_at"))
     )
 
 
@@ -219,7 +219,7 @@ def seeded_posts(outcomes: DataFrame, posts: DataFrame) -> DataFrame:
     rows = ins.select(
         "seq",
         F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("slug"), slugify(F.col("title"))).alias("slug"),
+        F.coalesce(slugify("title"), F.lit("")).alias("slug"),
         F.col("actor_id").alias("author_id"),
         "category_id",
         content.alias("content"),

@@ -40,15 +40,13 @@ def png_info(content: pd.Series) -> pd.DataFrame:
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Hash-spread rows over at least two tasks per core before CPU-heavy decoding.
+    """Hash-spread rows over all shuffle partitions before CPU-heavy decoding.
 
     A media table stored as few large files would otherwise decode in as many
-    tasks as it has files; an already well-split scan is left as it is.
+    tasks as it has files. The number is given, so that adaptive execution does
+    not merge small partitions that take long.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def decoded(media_files: DataFrame) -> DataFrame:

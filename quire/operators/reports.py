@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.text import author_name, moment
 from quire.operators.posts import PUBLISHED, distinct_posts, published_posts
 from quire.operators.ranking import position_in_order
-from quire.functions.text import author_name
 
 
 def _active_per_post(comments: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def date_preset_bounds(preset: str, now: datetime) -> tuple[datetime, datetime]:
 def between(posts: DataFrame, column: str, lo: datetime, hi: datetime) -> DataFrame:
     """Distinct posts with ``lo <= column < hi``; literal bounds reach the scan."""
     c = F.col(column)
-    return distinct_posts(posts.where((c >= F.lit(lo)) & (c < F.lit(hi))))
+    return distinct_posts(posts.where((c >= moment(lo)) & (c < moment(hi))))
 
 
 def period_bounds(year: int, month: int | None = None, day: int | None = None) -> tuple[datetime, datetime]:

@@ -14,10 +14,6 @@ from quire.operators.ranking import position_in_order
 
 _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
 
-# Most search strings broadcast to every task in one join; larger tables of
-# strings are split into chunks of at most this many rows.
-MAX_BROADCAST_QUERIES = 50_000
-
 
 def fold(q: str) -> str:
     """Python-side twin of ``ascii_lower``: A-Z to a-z, nothing else."""
@@ -76,38 +72,27 @@ def search_hit_counts(visible: DataFrame, q: str, page: int, per_page: int = PER
     )
 
 
-def search_batch(visible: DataFrame, queries: DataFrame, max_broadcast: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+def _openings(text: Column) -> Column:
+    """Every distinct run of one, two and three characters of a text."""
+    longest = F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)(?=(.{1,3}))"), F.lit(1)))
+    shorter = [F.transform(longest, lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
+    return F.array_distinct(F.concat(longest, *shorter))
+
+
+def search_batch(visible: DataFrame, queries: DataFrame) -> DataFrame:
     """Run the public search for a table of strings ``q`` at once, hits ranked per string.
 
-    The strings go to every task through a broadcast nested-loop join; the row
-    count is checked first and a larger table is joined in broadcast-sized
-    chunks. Ranking per string is skew-safe, so a string matching a third of
-    all posts is still spread over all tasks.
+    A string can only occur where its first three characters do (all of a
+    shorter one), so posts and strings are joined on those, and the texts of the
+    pairs found are then searched for the whole string. Ranking per string is
+    skew-safe, so a string matching a third of all posts is still spread over
+    all tasks.
     """
     qs = queries.select("q").where(F.col("q").isNotNull() & (F.col("q") != "")).distinct()
-    qs = qs.withColumn("q_folded", ascii_lower("q"))
-    posts = visible.select(
-        F.col("id").alias("post_id"),
-        ascii_lower("title").alias("t"),
-        ascii_lower("content").alias("c"),
-        "published_at",
-        "created_at",
-        F.col("id"),
-    )
-    n = qs.count()
-    chunks = max(1, -(-n // max_broadcast))
-    parts = []
-    for i in range(chunks):
-        part = qs if chunks == 1 else qs.where(F.pmod(F.xxhash64("q"), F.lit(chunks)) == i)
-        parts.append(
-            posts.join(
-                F.broadcast(part),
-                F.coalesce(F.col("t").contains(F.col("q_folded")), F.lit(False))
-                | F.coalesce(F.col("c").contains(F.col("q_folded")), F.lit(False)),
-            ).select("q", "post_id", "id", "published_at", "created_at")
-        )
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    qs = qs.select("q", ascii_lower("q").alias("folded")).withColumn("opening", F.substring("folded", 1, 3))
+    posts = visible.select("id", "published_at", "created_at", ascii_lower("title").alias("t"), ascii_lower("content").alias("c"))
+    starts = posts.select("id", F.explode(F.array_union(_openings(F.col("t")), _openings(F.col("c")))).alias("opening"))
+    found = F.coalesce(F.col("t").contains(F.col("folded")), F.lit(False)) | F.coalesce(F.col("c").contains(F.col("folded")), F.lit(False))
+    hits = starts.join(qs, "opening").join(posts, "id").where(found).select("q", "id", "published_at", "created_at")
     ranked = position_in_order(hits, feed_order(), by=["q"], name="rank")
-    return ranked.select("q", "post_id", F.col("rank").cast("int"))
+    return ranked.select("q", F.col("id").alias("post_id"), F.col("rank").cast("int"))

@@ -152,5 +152,5 @@ def refresh_post_views(spark: SparkSession, root: str, out: str | None = None) -
     posts = s.posts.dropDuplicates(["id"]).join(delta, "id", "left").withColumn(
         "views", F.col("views") + F.coalesce("__hits", F.lit(0))
     ).select(*s.posts.columns)
-    write_snapshot({"posts": posts}, f"{out}/snapshot", partition_by={"posts": ["status"]})
+    write_snapshot({"posts": posts}, f"{out}/snapshot")
     return back

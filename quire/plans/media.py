@@ -1,4 +1,4 @@
-"""Media jobs: thumbnail plans, owner resolution, resized pixels and unused files."""
+"""Media jobs: thumbnail plans, owners' images with their resized pixels, and unused files."""
 
 from __future__ import annotations
 
@@ -25,16 +25,6 @@ def process_media(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return back
 
 
-def resize_media_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Downscaled pixels of every oversized image, written beside the untouched originals."""
-    s = site(spark, root)
-    out = out or output_dir(spark, "resize_media_images")
-    media.resize_images(s.posts, s.profiles, s.media_files).write.mode("overwrite").parquet(f"{out}/pixels")
-    return spark.read.parquet(f"{out}/pixels").select(
-        "path", "width", "height", "new_width", "new_height", "channels", F.length("pixels").alias("bytes")
-    )
-
-
 def unused_media_files(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return media.unused_media_files(s.media_files, s.posts, s.profiles)

@@ -41,17 +41,11 @@ def load_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Dat
     kept, held = quality.quarantine(tables)
     held.write.mode("overwrite").parquet(f"{out}/quarantine")
     folder = write_snapshot(kept, f"{out}/snapshot")
+    # One row for each table, also for an empty one; distinct = written + quarantined.
+    count = lambda df, table, name: df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(table).alias("table_name"), name)
+    read = _union_all(count(df, t, "rows_read") for t, df in tables.items())
+    written = _union_all(count(spark.read.parquet(f"{folder}/{t}.parquet"), t, "rows_written") for t in tables)
     held_back = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    # Rows read and written come from file scans; distinct = written + quarantined.
-    read = _union_all(
-        df.select(F.lit(t).alias("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_read"))
-        for t, df in tables.items()
-    )
-    written = _union_all(
-        spark.read.parquet(f"{folder}/{t}.parquet").select(F.lit(t).alias("table_name"))
-        .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
-        for t in tables
-    )
     q = F.coalesce("rows_quarantined", F.lit(0))
     return read.join(written, "table_name").join(held_back, "table_name", "left").select(
         "table_name", "rows_read", (F.col("rows_written") + q).alias("rows_distinct"), q.alias("rows_quarantined"), "rows_written"

@@ -18,7 +18,7 @@ DEDUPE_WINDOW = "1 hour"
 def stream_post_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     s = site(spark, root)
     out = out or output_dir(spark, "stream_post_views")
-    q = jobs.stream_post_views(jobs.stream_table(spark, root, "view_events"), s.posts, f"{out}/sink", f"{out}/checkpoint")
+    q = jobs.stream_post_views(jobs.stream_table(spark, root, "view_events"), f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
     return jobs.post_views_result(spark, s.posts, f"{out}/sink")
 
@@ -26,19 +26,19 @@ def stream_post_views(spark: SparkSession, root: str, out: str | None = None) ->
 def stream_post_views_deduped(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     s = site(spark, root)
     out = out or output_dir(spark, "stream_post_views_deduped")
-    q = jobs.stream_post_views(
-        jobs.stream_table(spark, root, "view_events"), s.posts, f"{out}/sink", f"{out}/checkpoint", dedupe_within=DEDUPE_WINDOW
+    q = jobs.stream_post_views_deduped(
+        jobs.stream_table(spark, root, "view_events"), f"{out}/sink", f"{out}/checkpoint", within=DEDUPE_WINDOW
     )
     q.awaitTermination()
-    return jobs.post_views_result(spark, s.posts, f"{out}/sink")
+    return jobs.deduped_views_result(spark, s.posts, f"{out}/sink")
 
 
 def stream_daily_post_traffic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     s = site(spark, root)
     out = out or output_dir(spark, "stream_daily_post_traffic")
-    q = jobs.stream_daily_post_traffic(jobs.stream_table(spark, root, "view_events"), s.posts, f"{out}/sink", f"{out}/checkpoint")
+    q = jobs.stream_daily_post_traffic(jobs.stream_table(spark, root, "view_events"), f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
-    return jobs.daily_traffic_result(spark, f"{out}/sink")
+    return jobs.daily_traffic_result(spark, s.posts, f"{out}/sink")
 
 
 def stream_comment_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,17 +9,20 @@ the highest batch id -- replays never double count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.operators.changes import blank_profiles
 from quire.operators.posts import published_posts
-from quire.operators.traffic import weight
+from quire.operators.traffic import distinct_events, weight
 from quire.operators.validation import validate_submissions
+from quire.sources.snapshots import read_if_there
 from quire.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+# Keeps state on disk: the seen ids of a long log outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -37,6 +40,7 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str | None) -> StreamingQuery:
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         w = w.queryName(name)
@@ -48,58 +52,95 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool,
 def latest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Current value per key: the row written by the highest batch id."""
     rows = spark.read.parquet(out)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r", BATCH)
-
-
-def _matched_events(events: DataFrame, posts: DataFrame) -> DataFrame:
-    pub = published_posts(posts).select("id", "slug")
-    return events.join(pub, "slug").withColumn("w", weight())
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)])
+    return rows.groupBy(*keys).agg(F.max_by(values, BATCH).alias("last")).select(*keys, "last.*")
 
 
 def stream_post_views(
-    events: DataFrame, posts: DataFrame, out: str, checkpoint: str, dedupe_within: str | None = None,
-    available_now: bool = True, name: str | None = None,
+    events: DataFrame, out: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Running weighted hits per published post.
+    """Running weighted hits per requested slug.
 
-    Without ``dedupe_within`` every event id counts once however late its copy
-    arrives (the seen ids are kept in state). With it, copies are dropped only
-    within that watermark delay on ``received_at``, so state stays bounded.
+    Every event id counts once however late its copy arrives; the seen ids are
+    kept in state.
     """
-    if dedupe_within:
-        events = events.withWatermark("received_at", dedupe_within).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        events = events.dropDuplicates(["event_id"])
-    totals = _matched_events(events, posts).groupBy("id").agg(F.sum("w").alias("hits"))
+    totals = events.dropDuplicates(["event_id"]).groupBy("slug").agg(F.sum(weight()).alias("hits"))
     return _start(totals, lambda df, b: _write_batch(df, out, b), checkpoint, "update", available_now, name)
 
 
-def post_views_result(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
-    """The view counters after the stream: stored views plus streamed hits."""
-    hits = latest_totals(spark, out, ["id"])
+def stream_post_views_deduped(
+    events: DataFrame, out: str, checkpoint: str, within: str, available_now: bool = True, name: str | None = None
+) -> StreamingQuery:
+    """Weighted hits per requested slug and batch, without redeliveries received ``within`` an interval.
+
+    Copies are dropped inside a batch and against the event ids that earlier
+    batches wrote in that interval; every other event counts, however late. No
+    state is kept: a batch reads only the ids within the interval.
+    """
+    spark = events.sparkSession
+    received = "event_id long, received_at timestamp"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = distinct_events(batch)
+        if batch_id:
+            earliest = new.agg(F.min("received_at")).first()[0]
+            before = spark.read.schema(f"{received}, {BATCH} long").parquet(f"{out}/events").where(F.col(BATCH) < batch_id)
+            if earliest is not None:
+                before = before.where(F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {within}"))
+            before = before.select(F.col("event_id").alias("seen_id"), F.col("received_at").alias("seen_at"))
+            near = F.col("received_at") <= F.col("seen_at") + F.expr(f"INTERVAL {within}")
+            new = new.join(before, (F.col("event_id") == F.col("seen_id")) & near, "left_anti")
+        new = new.persist()
+        _write_batch(new.select("event_id", "received_at"), f"{out}/events", batch_id)
+        _write_batch(new.groupBy("slug").agg(F.sum(weight()).alias("hits")), f"{out}/hits", batch_id)
+        new.unpersist()
+
+    return _start(events, sink, checkpoint, "append", available_now, name)
+
+
+def _add_hits(posts: DataFrame, hits: DataFrame) -> DataFrame:
     pub = published_posts(posts).select("id", "slug", F.col("views").alias("views_before"))
-    return pub.join(hits, "id", "left").select(
+    return pub.join(hits, "slug", "left").select(
         "id", "slug", "views_before", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
         (F.col("views_before") + F.coalesce("hits", F.lit(0))).alias("views_after"),
     )
 
 
+def post_views_result(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
+    """The view counters after the stream: stored views plus streamed hits."""
+    return _add_hits(posts, latest_totals(spark, out, ["slug"]))
+
+
+def deduped_views_result(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
+    """The same for hits that were written batch by batch."""
+    return _add_hits(posts, spark.read.parquet(f"{out}/hits").groupBy("slug").agg(F.sum("hits").alias("hits")))
+
+
 def stream_daily_post_traffic(
-    events: DataFrame, posts: DataFrame, out: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    events: DataFrame, out: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Daily distinct events and weighted hits per published post; late events update their day."""
-    events = events.dropDuplicates(["event_id"])
+    """Daily distinct events and weighted hits per requested slug; late events update their day."""
     daily = (
-        _matched_events(events, posts)
-        .groupBy("id", F.to_date("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("w").alias("hits"))
+        events.dropDuplicates(["event_id"])
+        .groupBy("slug", F.to_date("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("events"), F.sum(weight()).alias("hits"))
     )
     return _start(daily, lambda df, b: _write_batch(df, out, b), checkpoint, "update", available_now, name)
 
 
-def daily_traffic_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_totals(spark, out, ["id", "day"]).select("id", "day", "events", "hits")
+def daily_traffic_result(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
+    pub = published_posts(posts).select("id", "slug")
+    return pub.join(latest_totals(spark, out, ["slug", "day"]), "slug").select("id", "day", "events", "hits")
+
+
+def _last_id(table: DataFrame, folder: str) -> int:
+    """The table's highest id when the stream first started, kept for its restarts."""
+    reader = table.sparkSession.read.format("parquet").schema("id long")
+    kept = read_if_there(reader, f"{folder}/last")
+    if kept is None or kept.isEmpty():
+        table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).write.mode("overwrite").parquet(f"{folder}/last")
+        kept = reader.load(f"{folder}/last")
+    return kept.first()[0]
 
 
 def stream_comment_submissions(
@@ -108,10 +149,10 @@ def stream_comment_submissions(
 ) -> StreamingQuery:
     """Validate submissions as they arrive; append comments and rejects exactly once.
 
-    New comment ids are the stored maximum plus the submission's seq, so a
-    replayed batch produces the same ids.
+    New comment ids are the maximum at the first start plus the submission's seq,
+    so a replayed batch produces the same ids.
     """
-    top = comments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).collect()[0]["top"]
+    top = _last_id(comments, f"{out}/first_run")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         judged = validate_submissions(batch, posts).persist()
@@ -140,16 +181,14 @@ def stream_profiles(
     A batch skips users holding a stored profile or one written by an earlier
     batch; reading only earlier batches keeps a replay identical.
     """
-    top = profiles.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).collect()[0]["top"]
+    top = _last_id(profiles, f"{out}/_first_run")
     spark = profiles.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         have = profiles.select("user_id")
-        try:
-            made = spark.read.parquet(out).where(F.col(BATCH) < batch_id).select("user_id")
-            have = have.unionByName(made)
-        except Exception:
-            pass
+        if batch_id:
+            made = spark.read.schema(f"user_id long, {BATCH} long").parquet(out).where(F.col(BATCH) < batch_id)
+            have = have.unionByName(made.select("user_id"))
         new = blank_profiles(batch, have.select("user_id"))
         _write_batch(new.withColumn("id", F.lit(top) + F.col("user_id")), out, batch_id)
 

@@ -22,6 +22,12 @@ def make_png(w, h, color=2, filt=0, pixels=None):
         elif filt == 1:
             left = np.concatenate([np.zeros(ch, np.int32), row[:-ch]])
             data = ((row - left) % 256).astype(np.uint8)
+        elif filt in (3, 4):
+            left, corner = (np.concatenate([np.zeros(ch, np.int32), x[:-ch]]) for x in (row, prev))
+            guess = left + prev - corner
+            order = np.stack([np.abs(guess - x) for x in (left, prev, corner)])
+            paeth = np.choose(order.argmin(0), [left, prev, corner])
+            data = ((row - (paeth if filt == 4 else (left + prev) // 2)) % 256).astype(np.uint8)
         else:
             data = row.astype(np.uint8)
         raw += bytes([filt]) + data.tobytes()
@@ -35,11 +41,12 @@ def make_png(w, h, color=2, filt=0, pixels=None):
 
 
 def test_read_and_decode():
-    for filt in (0, 1, 2):
+    for filt in (0, 1, 2, 3, 4):
         blob, img = make_png(7, 5, 2, filt)
         p = png.read_png(blob)
         assert (p.width, p.height) == (7, 5)
         assert np.array_equal(png.decode_pixels(p), img)
+    assert png.read_png(make_png(4, 4, filt=9)[0]) is None  # no such filter
     blob, _ = make_png(4, 4)
     assert png.read_png(blob[:-20]) is None  # truncated
     assert png.read_png(b"GIF89a" + blob[6:]) is None  # not a PNG

@@ -1,7 +1,9 @@
 """Streams equal the batch jobs, with input arriving in several files and a restart."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quire.operators import traffic
@@ -13,7 +15,7 @@ from quire.streaming import jobs
 
 def _split(df, folder, key, parts):
     """Write df as ``parts`` files in ``key`` order, one folder per arrival step."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(key)))
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(key)))
     paths = []
     for i in range(1, parts + 1):
         p = f"{folder}/step={i}"
@@ -41,15 +43,15 @@ def test_post_views_stream_survives_restart(spark, data_dir, tmp_path):
     out, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     stream = lambda: jobs.stream_table(spark, str(tmp_path / "in"), "view_events", max_files=1)
     _feed(spark, steps[:2], str(src), "view_events")
-    jobs.stream_post_views(stream(), posts, out, ck).awaitTermination()
+    jobs.stream_post_views(stream(), out, ck).awaitTermination()
     _feed(spark, steps[2:], str(src), "view_events")  # restart from the checkpoint
-    jobs.stream_post_views(stream(), posts, out, ck).awaitTermination()
+    jobs.stream_post_views(stream(), out, ck).awaitTermination()
     got = {r.id: r.hits for r in jobs.post_views_result(spark, posts, out).collect()}
     want = {r.id: r.hits for r in traffic.post_hits(posts, events).collect()}
     assert got == want
     daily_out, daily_ck = str(tmp_path / "dsink"), str(tmp_path / "dck")
-    jobs.stream_daily_post_traffic(stream(), posts, daily_out, daily_ck).awaitTermination()
-    got_d = {(r.id, r.day): (r.events, r.hits) for r in jobs.daily_traffic_result(spark, daily_out).collect()}
+    jobs.stream_daily_post_traffic(stream(), daily_out, daily_ck).awaitTermination()
+    got_d = {(r.id, r.day): (r.events, r.hits) for r in jobs.daily_traffic_result(spark, posts, daily_out).collect()}
     want_d = {(r.id, r.day): (r.events, r.hits) for r in traffic.daily_post_traffic(posts, events).collect()}
     assert got_d == want_d
 
@@ -92,3 +94,18 @@ def test_snapshot_versions(spark, tmp_path):
     write_snapshot({"t": df.union(df)}, root, version="002")
     assert read_snapshot(spark, root, "t").count() == 2
     assert read_snapshot(spark, root, "t", version="001").count() == 1
+
+
+def test_bounded_dedupe_counts_every_first_delivery(spark, tmp_path):
+    """Three events and two copies in three files, the last event received before all others."""
+    at = lambda hour, minute=0: dt.datetime(2024, 3, 1, hour, minute, tzinfo=dt.timezone.utc)
+    event = lambda i, received: (i, at(1), "a", "get", received)
+    steps = [[event(1, at(9)), event(1, at(9, 5))], [event(2, at(12)), event(1, at(9, 30))], [event(3, at(2))]]
+    for i, rows in enumerate(steps):
+        df = spark.createDataFrame(rows, SCHEMAS["view_events"])
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "view_events.parquet"))
+    out = str(tmp_path / "sink")
+    for _ in range(2):
+        stream = jobs.stream_table(spark, str(tmp_path), "view_events", max_files=1)
+        jobs.stream_post_views_deduped(stream, out, str(tmp_path / "ck"), "1 hour").awaitTermination()
+    assert {r.slug: r.n for r in spark.read.parquet(f"{out}/hits").groupBy("slug").agg(F.sum("hits").alias("n")).collect()} == {"a": 3}

@@ -104,8 +104,16 @@ def test_email_rule(spark):
     cases = {
         "a@b.co": True, "a.b+c@x-y.example.org": True, ".a@b.co": False, "a.@b.co": False, "a..b@c.co": False,
         "a@b": False, "a@b.c": False, "a@-b.co": False, "a@b-.co": False, "a@b.c1": False, "a b@c.co": False,
-        "a@@b.co": False, "a@b.co\n": False, "é@b.co": False,
+        "a@@b.co": False, "a-.b@c.co": True, "a@b.-c.co": False, "a@.co": False, "a@b..co": False,
+        "a" + ".a" * 20_000 + "@b.co": True, "a@" + "b." * 20_000 + "co": True, "a@" + "b-" * 20_000 + ".co": False, "a@b.co\n": False, "é@b.co": False,
     }
     df = spark.createDataFrame(list(cases.items()), "e string, ok boolean")
     for r in df.select("e", "ok", text.is_email("e").alias("got")).collect():
         assert r.got == r.ok, r.e
+
+
+def test_long_runs_inside_a_value_are_quick(spark):
+    value = "a" + " " * 100_000 + "-_" * 50_000 + "b"
+    row = spark.createDataFrame([(value,)], "s string").select(text.strip_ws("s").alias("stripped"), text.slugify("s").alias("slug")).first()
+    assert row.stripped == value
+    assert row.slug == py_slug(value)
