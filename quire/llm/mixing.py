@@ -30,9 +30,9 @@ def _odds(p: Column) -> Column:
 
 
 def _rank(seed: int) -> Column:
-    """Pareto rank from ``doc_id``, the source's ``share`` and the document's ``preference``."""
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return _odds(u) / (_odds(F.col("share")) * F.col("preference"))
+    """Pareto rank from ``doc_id``, the source's ``share`` and the document's ``preference``; null where nothing is drawn."""
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return F.try_divide(_odds(u), _odds(F.col("share")) * F.col("preference"))
 
 
 def _band(rank: Column) -> Column:
