@@ -29,6 +29,8 @@ from quire.llm.memo import Memo
 from quire.session import ship_package
 
 SPACE = "▁"
+# Stands for a space mark that the text itself contains: half a surrogate pair, which no piece can hold.
+LITERAL = "\ud800"
 VARIANTS = 4
 # Remembered words per Python worker, all variants together.
 MEMORY = 600_000
@@ -57,8 +59,7 @@ class Codec:
 
     def _cut(self, unit: str, variant: int) -> bytes:
         """Ids of one unit, as little-endian 32-bit integers."""
-        # A literal space mark in the text is no space: it gets a name no piece has, and ends as bytes.
-        parts = [SPACE if c == " " else c if c != SPACE else "literal" for c in unit]
+        parts = [SPACE if c == " " else c if c != SPACE else LITERAL for c in unit]
         n, pieces, limit, key = len(parts), self.pieces, self.limit, self.seed * VARIANTS + variant
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(pieces[m][0], i, i + 1, m) for i in range(n - 1) if (m := parts[i] + parts[i + 1]) in pieces]
@@ -83,7 +84,7 @@ class Codec:
                 if found := pieces.get(p):
                     ids.append(found[1])
                 else:
-                    ids += [self.bytes[b] for b in (SPACE if p == "literal" else p).encode()]
+                    ids += [self.bytes[b] for b in (SPACE if p == LITERAL else p).encode()]
         return np.array(ids, "<i4").tobytes()
 
     def encode(self, text: str, variant: int = 0) -> np.ndarray:
