@@ -1,8 +1,8 @@
-"""A bounded memory for the results of a function of a string."""
+"""What Python workers remember from one batch, or task, to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import Any
 
 
@@ -24,3 +24,18 @@ class Memo(dict):
                 self.clear()
             self[text] = found
         return found
+
+
+_BUILT: dict[Hashable, Any] = {}
+
+
+def built(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The result of ``build()``, kept for later tasks of this Python worker until another key is asked for.
+
+    A function sent to the executors brings copies of the globals it names, new for
+    every task; only what an imported module holds outlives the task.
+    """
+    if key not in _BUILT:
+        _BUILT.clear()
+        _BUILT[key] = build()
+    return _BUILT[key]

@@ -13,6 +13,7 @@ one way within a variant.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.memo import Memo
+from quire.llm.memo import Memo, built
 from quire.session import ship_package
 
 SPACE = "▁"
@@ -96,9 +97,6 @@ class Codec:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
-_CODECS: dict[tuple, Codec] = {}
-
-
 def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42) -> DataFrame:
     """Encode every text and decode it again.
 
@@ -110,14 +108,11 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 4
     spark = docs.sparkSession
     ship_package(spark)
     with open(model_path, "rb") as f:
-        model = spark.sparkContext.broadcast(f.read())
+        data = f.read()
+    digest, model = hashlib.sha256(data).hexdigest(), spark.sparkContext.broadcast(data)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (model_path, dropout, seed)
-        if key not in _CODECS:
-            _CODECS.clear()
-            _CODECS[key] = Codec(model.value, dropout, seed)
-        codec = _CODECS[key]
+        codec = built(("pieces", digest, dropout, seed), lambda: Codec(model.value, dropout, seed))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)

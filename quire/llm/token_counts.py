@@ -13,6 +13,7 @@ piece of rank r has the log-probability -log(r + 1), up to a constant.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
@@ -21,6 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.memo import built
 from quire.session import ship_package
 
 SPACE = "▁"
@@ -79,9 +81,6 @@ class Counter:
         return [(len(words), sum(map(self.known.__getitem__, words))) for words in split]
 
 
-_COUNTERS: dict[str, Counter] = {}
-
-
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Count every text's tokens: ``doc_id``, ``n_pretokens``, ``n_tokens``, one row per row of ``docs``.
 
@@ -91,10 +90,11 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     with open(model_path, "rb") as f:
-        model = spark.sparkContext.broadcast(f.read())
+        data = f.read()
+    digest, model = hashlib.sha256(data).hexdigest(), spark.sparkContext.broadcast(data)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _COUNTERS[model_path] if model_path in _COUNTERS else _COUNTERS.setdefault(model_path, Counter(model.value))
+        counter = built(("counts", digest), lambda: Counter(model.value))
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS_AT_ONCE):
                 rows = batch.slice(start, DOCS_AT_ONCE)

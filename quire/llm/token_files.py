@@ -12,6 +12,7 @@ repeated task leaves behind is in no manifest and is never read.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 import zlib
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quire.llm.memo import built
 from quire.session import ship_package
 
 SEQUENCE, SEQUENCES_PER_BATCH = 2048, 64
@@ -153,7 +155,7 @@ class SequenceReader:
         step = SEQUENCE * SEQUENCES_PER_BATCH
         while n:
             batch, at = divmod(start, step)
-            piece = self.sequences(batch)[0].reshape(-1)[at : at + n]
+            piece = self.ids.get_batch(batch)["ids"].flatten().to_numpy()[at : at + n]
             yield piece
             start, n = start + len(piece), n - len(piece)
 
@@ -169,10 +171,11 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str)
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+        text = f.read()
+    digest, definition = hashlib.sha256(text.encode()).hexdigest(), spark.sparkContext.broadcast(text)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ENCODERS[tokenizer_path] if tokenizer_path in ENCODERS else ENCODERS.setdefault(tokenizer_path, Encoder(definition.value))
+        encoder = built(("ids", digest), lambda: Encoder(definition.value))
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         out, end = SequenceWriter(folder, name, encoder.dtype), np.array([end_id], encoder.dtype)
         for batch in batches:
@@ -193,9 +196,6 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str)
     return spark.read.parquet(f"{folder}/manifest").withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
 
-ENCODERS: dict[str, Encoder] = {}
-
-
 def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
     """Find every document in the files again.
 
