@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import author_name, moment
@@ -12,6 +12,9 @@ from quire.operators.posts import PUBLISHED, distinct_posts, published_posts
 from quire.operators.ranking import position_in_order
 
 
+DATE_CHOICES = {"today": "today", "past 7 days": "past_7_days", "this month": "this_month", "this year": "this_year"}
+
+
 def _active_per_post(comments: DataFrame) -> DataFrame:
     return (
         comments.where(F.col("active") == F.lit(True))
@@ -185,6 +188,49 @@ def post_facet_counts(posts: DataFrame, categories: DataFrame, status: str | Non
     )
 
 
+def admin_post_listing(posts: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
+    """The back-office post list, drafts included; posts without an author or category are left out."""
+    authors = users.select(F.col("id").alias("author_id"), F.col("username").alias("author"))
+    named = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
+    rows = distinct_posts(posts.select("id", "title", "author_id", "category_id", "status", "featured", "views", "published_at"))
+    return rows.join(authors, "author_id").join(named, "category_id").select(
+        "id", "title", "author", "category", "status", "featured", "views", "published_at"
+    )
+
+
+def back_office_facets(posts: DataFrame, comments: DataFrame, categories: DataFrame, now: datetime) -> DataFrame:
+    """Rows per choice of the date and active filters of the back-office lists.
+
+    Published posts and active comments are selected; the active filter ignores its
+    own selection. Each table is counted in one pass.
+    """
+
+    def dates(column: str, optional: bool = False) -> dict[tuple[str, str], Column]:
+        c = F.col(column)
+        ranges = {label: date_preset_bounds(preset, now) for label, preset in DATE_CHOICES.items()}
+        choices = {"any": F.lit(True)} | {k: (c >= moment(lo)) & (c < moment(hi)) for k, (lo, hi) in ranges.items()}
+        if optional:
+            choices |= {"no date": c.isNull(), "has date": c.isNotNull()}
+        return {(column, k): fits for k, fits in choices.items()}
+
+    def counts(name: str, rows: DataFrame, selected: Column, chosen: dict, free: dict) -> DataFrame:
+        tests = {k: selected & fits for k, fits in chosen.items()} | free
+        totals = rows.agg(*[F.count_if(test).alias(f"n{i}") for i, test in enumerate(tests.values())])
+        lines = [
+            F.struct(F.lit(name).alias("table_name"), F.lit(facet).alias("facet"), F.lit(choice).alias("choice"), F.col(f"n{i}").alias("rows"))
+            for i, (facet, choice) in enumerate(tests)
+        ]
+        return totals.select(F.explode(F.array(*lines)).alias("line")).select("line.*")
+
+    active = {("active", "true"): F.col("active"), ("active", "false"): ~F.col("active")}
+    listed = distinct_posts(posts.select("id", "status", "created_at", "published_at"))
+    return (
+        counts("posts", listed, F.col("status") == PUBLISHED, dates("created_at") | dates("published_at", optional=True), {})
+        .unionByName(counts("comments", comments, F.col("active"), dates("created_at"), active))
+        .unionByName(counts("categories", categories, F.lit(True), dates("created_at"), {}))
+    )
+
+
 def filter_fields(posts: DataFrame, **equals: object) -> DataFrame:
     """Distinct posts matching every ``column = value`` exactly."""
     cond = F.lit(True)

@@ -13,6 +13,8 @@ from quire.operators.posts import feed_order
 from quire.operators.ranking import position_in_order
 
 _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
+# All Unicode white space; none lies beyond the ideographic space.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def fold(q: str) -> str:
@@ -41,6 +43,7 @@ def split_terms(q: str) -> list[str]:
     try:
         lexer = shlex.shlex(q, posix=True)
         lexer.whitespace_split = True
+        lexer.whitespace = WHITE_SPACE
         lexer.quotes = '"'
         lexer.escape = ""
         lexer.commenters = ""
@@ -63,6 +66,37 @@ def search_posts(visible: DataFrame, q: str | None) -> DataFrame:
     return position_in_order(hits, feed_order()).select(F.col("position").cast("int"), "id", "title")
 
 
+def occurrences(c: Column | str, q: str) -> Column:
+    """How often ``q`` occurs in a text, from left to right without overlap, ignoring ASCII case; null: never."""
+    text = ascii_lower(c)
+    removed = F.length(text) - F.length(F.replace(text, F.lit(fold(q)), F.lit("")))
+    return F.coalesce(F.floor(removed / len(q)), F.lit(0)).cast("long")
+
+
+def search_by_relevance(visible: DataFrame, q: str | None) -> DataFrame:
+    """Public search hits ranked by how often they contain ``q``, next to their place in feed order."""
+    count = occurrences("title", q) + occurrences("content", q) if q else F.lit(0).cast("long")
+    hits = visible.where(search_match(q)).select("id", "title", "published_at", "created_at", count.alias("occurrences"))
+    placed = position_in_order(hits, feed_order(), name="feed_rank")
+    ranked = position_in_order(placed, [F.col("occurrences").desc(), F.col("feed_rank")], name="relevance_rank")
+    return ranked.select("id", "title", "occurrences", F.col("relevance_rank").cast("long"), F.col("feed_rank").cast("long"))
+
+
+def search_back_office(comments: DataFrame, categories: DataFrame, profiles: DataFrame, users: DataFrame, q: str) -> DataFrame:
+    """Rows of three back-office lists in which every term of ``q`` occurs, as ``table_name`` and ``id``.
+
+    A profile is also found by its account's username and e-mail; one without an account never is.
+    """
+    accounts = users.select(F.col("id").alias("user_id"), "username", "email")
+    searched = {
+        "comments": (comments, ("name", "email", "content")),
+        "categories": (categories, ("name", "description")),
+        "profiles": (profiles.select("id", "user_id", "bio").join(accounts, "user_id"), ("bio", "username", "email")),
+    }
+    found = [rows.where(terms_match(q, fields)).select(F.lit(name).alias("table_name"), "id") for name, (rows, fields) in searched.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def search_hit_counts(visible: DataFrame, q: str, page: int, per_page: int = PER_PAGE) -> DataFrame:
     """The page's 'found N results' figure (page rows only) and the true total."""
     total = visible.where(search_match(q)).agg(F.count(F.lit(1)).alias("total_hits"))

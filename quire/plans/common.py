@@ -18,6 +18,8 @@ DETAIL_SLUG = "welcome-to-the-reading-room"
 HOME_PAGE = 3
 SEARCH_QUERY = "Étude"
 ADMIN_SEARCH = 'Étude "of the"'
+BACK_OFFICE_SEARCH = 'RE "s and"'
+RELEVANCE_QUERY = "the"
 HIT_COUNT_QUERY, HIT_COUNT_PAGE = "the", 2
 PURGE_USERS, PURGE_CATEGORIES = [1], [2]
 FILTER = {"status": "published", "featured": True, "category_id": 1}

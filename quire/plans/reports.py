@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.operators import pages, reports, search, traffic
 from quire.operators.posts import distinct_posts
 from quire.plans.common import (
-    ADMIN_SEARCH, CURRENT_CATEGORY, DATE_PRESET, FILTER, HIT_COUNT_PAGE, HIT_COUNT_QUERY, NOW, PERIOD,
+    ADMIN_SEARCH, BACK_OFFICE_SEARCH, CURRENT_CATEGORY, DATE_PRESET, FILTER, HIT_COUNT_PAGE, HIT_COUNT_QUERY, NOW, PERIOD, RELEVANCE_QUERY,
     SEARCH_QUERY, site, visible,
 )
 
@@ -91,6 +91,25 @@ def search_batch(spark: SparkSession, root: str) -> DataFrame:
     return search.search_batch(visible(s), s.categories.select(F.col("name").alias("q")))
 
 
+def post_search_relevance(spark: SparkSession, root: str, q: str = RELEVANCE_QUERY) -> DataFrame:
+    return search.search_by_relevance(visible(site(spark, root)), q)
+
+
+def search_back_office(spark: SparkSession, root: str, q: str = BACK_OFFICE_SEARCH) -> DataFrame:
+    s = site(spark, root)
+    return search.search_back_office(s.comments, s.categories, s.profiles, s.users, q)
+
+
+def admin_post_listing(spark: SparkSession, root: str) -> DataFrame:
+    s = site(spark, root)
+    return reports.admin_post_listing(s.posts, s.users, s.categories)
+
+
+def back_office_facets(spark: SparkSession, root: str) -> DataFrame:
+    s = site(spark, root)
+    return reports.back_office_facets(s.posts, s.comments, s.categories, NOW)
+
+
 def category_view_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.view_percentiles(site(spark, root).posts)
 
