@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.sampling import smallest
 from quire.session import ship_package
 
 BUCKETS = 1 << 18
@@ -131,12 +132,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     document, are ignored; a null text counts as empty.
     """
     ship_package(docs.sparkSession)
-    picked = (
-        labels.filter(F.col("label").isin(0, 1))
-        .select(F.col("doc_id").alias("labelled"), F.col("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("labelled"), "labelled", "label")
-        .limit(sample)
+    known = labels.filter(F.col("label").isin(0, 1)).select(
+        F.col("doc_id").alias("labelled"), F.col("label").cast("int").alias("label")
     )
+    picked = smallest(known, F.xxhash64("labelled"), sample, "labelled", "label")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     @F.pandas_udf("binary")

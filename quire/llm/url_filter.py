@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.sampling import smallest
 from quire.session import ship_package
 
 # Characters of context. A gram of ORDER + 1 bytes fits into one 64-bit key.
@@ -139,11 +140,11 @@ def judge(pages: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> Data
     ruled = read.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     decided = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None).cast("string")
     place = F.concat("host", "path")
+    known = ruled.filter(F.col("rule").isNotNull()).select(
+        place.alias("place"), (decided == ALLOW).alias("accepted"), F.xxhash64("page_id", place).alias("draw")
+    )
     known = (
-        ruled.filter(F.col("rule").isNotNull())
-        .select(place.alias("place"), (decided == ALLOW).alias("accepted"), F.xxhash64("page_id", place).alias("draw"))
-        .orderBy("draw", "place")
-        .limit(sample)
+        smallest(known, F.col("draw"), sample, "place")
         .select(F.substring(F.col("place").cast("binary"), 1, SAMPLE_BYTES).alias("place"), "accepted")
         .collect()
     )
