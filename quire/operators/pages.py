@@ -14,9 +14,10 @@ from quire.functions.text import (
     page_url,
     teaser,
 )
-from quire.operators.feeds import related_posts
-from quire.operators.posts import distinct_posts, enrich_posts
+from quire.operators.feeds import PER_PAGE, category_pages, count_pages, feed_pages, featured_posts, related_posts
+from quire.operators.posts import distinct_posts, enrich_posts, visible_posts
 from quire.operators.reports import comment_counts
+from quire.operators.search import search_batch
 
 HOME_TEASER_WORDS, FEATURED_TEASER_WORDS, RELATED_TEASER_WORDS = 20, 15, 10
 
@@ -44,6 +45,76 @@ def post_cards(posts: DataFrame, users: DataFrame, categories: DataFrame) -> Dat
     )
 
 
+def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every page of the home, category and search lists and the featured strip, with its cards.
+
+    ``searches`` holds search strings as ``q``. Cards differ by list: the strip
+    has shorter teasers, and lists leave out the category or views where their
+    pages don't show them. Only ids and ranks are listed and paged; card texts
+    are joined to them once, and a page gathers ``PER_PAGE`` of them at most. An
+    empty list has one page without cards.
+    """
+    shown = visible_posts(posts, users, categories)
+    kind = lambda name: F.lit(name).alias("kind")
+    key = lambda c: F.col(c).cast("string").alias("list_key")
+    none = F.lit("").alias("list_key")
+    placed = (
+        feed_pages(shown).select(kind("home"), none, "id", "rank")
+        .unionByName(category_pages(shown).select(kind("category"), key("category_id"), "id", "rank"))
+        .unionByName(search_batch(shown, searches).select(kind("search"), key("q"), F.col("post_id").alias("id"), "rank"))
+        .unionByName(featured_posts(shown).select(kind("featured"), none, "id", F.col("position").alias("rank")))
+        .checkpoint()
+    )
+    one = users.sparkSession.range(1)
+    lists = (
+        one.select(F.explode(F.array(F.lit("home"), F.lit("featured"))).alias("kind"), none)
+        .unionByName(categories.select(kind("category"), key("id")))
+        .unionByName(searches.select(kind("search"), key("q")))
+        .where(F.col("list_key").isNotNull())
+        .distinct()
+    )
+    strip, e = F.col("kind") == "featured", enrich_posts(posts, users, categories)
+    texts = e.select(
+        "id",
+        "title",
+        page_url("post", "slug").alias("url"),
+        media_url("featured_image").alias("image_url"),
+        teaser("excerpt", HOME_TEASER_WORDS).alias("teaser"),
+        teaser("excerpt", FEATURED_TEASER_WORDS).alias("short_teaser"),
+        author_name("author_first_name", "author_last_name", "username").alias("author_name"),
+        date_label("published_at", "short").alias("date_label"),
+        "category_name",
+        "views",
+        "featured",
+    )
+    card = F.struct(
+        "id",
+        "title",
+        "url",
+        "image_url",
+        F.when(strip, F.col("short_teaser")).otherwise(F.col("teaser")).alias("teaser"),
+        "author_name",
+        "date_label",
+        F.when(~F.col("kind").isin("category", "featured"), F.col("category_name")).alias("category_name"),
+        F.when(~F.col("kind").isin("search", "featured"), F.col("views")).alias("views"),
+        "featured",
+    )
+    page = (F.floor((F.col("rank") - 1) / PER_PAGE) + 1).cast("int").alias("page")
+    filled = placed.join(texts, "id").groupBy("kind", "list_key", page).agg(
+        F.sort_array(F.collect_list(F.struct("rank", card.alias("card")))).alias("ranked")
+    )
+    totals = placed.groupBy("kind", "list_key").agg(F.count(F.lit(1)).alias("posts"))
+    posts_in = F.coalesce("posts", F.lit(0))
+    return lists.join(totals, ["kind", "list_key"], "left").join(filled, ["kind", "list_key"], "left").select(
+        "kind",
+        "list_key",
+        F.coalesce("page", F.lit(1)).alias("page"),
+        count_pages(posts_in, PER_PAGE).alias("pages"),
+        posts_in.alias("posts"),
+        F.coalesce(F.transform("ranked", lambda r: r["card"]), F.array()).alias("cards"),
+    )
+
+
 def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comments: DataFrame) -> DataFrame:
     """One nested record per visible post with its comments and related posts.
 

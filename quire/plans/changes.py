@@ -3,14 +3,17 @@ snapshot version under the shared work folder and returns its report."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import changes, edits, traffic
+from quire.operators import changes, edits, forms, merging, traffic
+from quire.operators.posts import distinct_posts
 from quire.operators.validation import validate_submissions
-from quire.plans.common import PURGE_CATEGORIES, PURGE_USERS, ids, output_dir, site
+from quire.plans.common import NOW, PURGE_CATEGORIES, PURGE_USERS, ids, output_dir, site
 from quire.sources.snapshots import write_snapshot
-from quire.sources.tables import CONTENT_TABLES
+from quire.sources.tables import CONTENT_TABLES, Site
 
 
 def _targets(spark: SparkSession, root: str):
@@ -154,3 +157,35 @@ def refresh_post_views(spark: SparkSession, root: str, out: str | None = None) -
     ).select(*s.posts.columns)
     write_snapshot({"posts": posts}, f"{out}/snapshot")
     return back
+
+
+def save_forms(s: Site, submitted: dict[str, DataFrame], out: str | None = None) -> DataFrame:
+    """Save back-office forms, given by table, and publish the tables they change as one snapshot.
+
+    Returns ``table_name``, ``form_id`` and ``outcome`` of every form; refused
+    forms are written with their reasons.
+    """
+    out = out or output_dir(s.spark, "save_forms")
+    stored = {t: s.table(t) for t in CONTENT_TABLES}
+    judged, after = {}, {}
+    for table, rows in submitted.items():
+        forms.judge_forms(table, rows, stored).write.parquet(f"{out}/judged/{table}")
+        judged[table] = s.spark.read.parquet(f"{out}/judged/{table}")
+        after[table] = forms.apply_forms(judged[table], stored[table], NOW)
+    write_snapshot(after, f"{out}/snapshot")
+    report = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(t).alias("table_name"), "form_id", "outcome", "reasons") for t, df in judged.items()],
+    )
+    report.where(F.size("reasons") > 0).write.parquet(f"{out}/refused")
+    return report.drop("reasons")
+
+
+def merge_site(s: Site, incoming: dict[str, DataFrame], out: str | None = None) -> DataFrame:
+    """Add the users, categories and posts that another site has and this one lacks, as one snapshot."""
+    out = out or output_dir(s.spark, "merge_site")
+    stored = {"users": s.users, "categories": s.categories, "posts": distinct_posts(s.posts), "profiles": s.profiles}
+    merging.merge_outcomes(incoming, stored).write.parquet(f"{out}/outcomes")
+    outcomes = s.spark.read.parquet(f"{out}/outcomes")
+    write_snapshot(merging.merged_tables(outcomes, incoming, stored, NOW), f"{out}/snapshot")
+    return outcomes

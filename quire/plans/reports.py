@@ -151,6 +151,12 @@ def render_post_details(spark: SparkSession, root: str) -> DataFrame:
     return pages.post_details(s.posts, s.users, s.categories, s.comments)
 
 
+def render_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All listing pages; the category names serve as search strings."""
+    s = site(spark, root)
+    return pages.listing_pages(s.posts, s.users, s.categories, s.categories.select(F.col("name").alias("q")))
+
+
 def sitemap_entries(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return pages.sitemap_entries(visible(s), s.categories)
