@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns a table. ``run`` writes it
 as Parquet to the shared work folder and hands what it reads back to the next
 stage, so a lost executor never costs more than the stage at work. All stages but
-the last keep the columns of ``documents``.
+the last keep the columns of ``documents``; the mix adds the number of the copy.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.llm import exact_dedup, jobs, merge_dropout, mixing, quality, simhash
 from quire.session import work_dir
@@ -35,13 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the number of copies that brings their sources to the target weights."""
-    return mixing.mix(docs)
+    """Documents in the number of copies that brings their sources to the target weights, numbered in ``copy``."""
+    return mixing.mix(docs, number="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as SentencePiece ids."""
-    return merge_dropout.encode(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
+    """The mix as SentencePiece ids, each copy of a document cut in its own way."""
+    return merge_dropout.encode(docs, jobs.tokenizer_file("piece_bpe_32k.model"), copy=F.col("copy"))
 
 
 STAGES = [

@@ -2,13 +2,14 @@
 
 Byte-pair encoding joins neighbouring pieces, best merge first, from an agenda.
 With merge-dropout each merge that comes up may be skipped, so a word is cut in
-different ways and a model learns its parts. Here a keyed hash decides what is
-skipped: the same seed gives the same pieces on every run, executor and retry,
-another seed gives others. Decoding always gives back the text.
-
-The pieces of a text depend on its words one by one, so cut words are remembered.
-Documents are dealt over a few variants, each with its own hash key; a word is cut
-one way within a variant.
+different ways and a model learns its parts. Here a hash of the seed, the document,
+the number of its copy and the word's position decides what is skipped: every
+occurrence of a word has its own draw, yet the same seed gives the same pieces on
+every run, executor and retry. Decoding always gives back the text.
+
+Which merges come up depends only on the word and on those skipped before. So a
+draw is a list of skipped merges by number, and what a word and such a list lead to
+is remembered.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.memo import Memo, built
@@ -32,19 +34,30 @@ from quire.session import ship_package
 SPACE = "▁"
 # Stands for a space mark that the text itself contains: half a surrogate pair, which no piece can hold.
 LITERAL = "\ud800"
-VARIANTS = 4
-# Remembered words per Python worker, all variants together.
+# Remembered cuts per Python worker, half of them without skips.
 MEMORY = 600_000
+# Cuts with skips are remembered for units up to this length; longer ones seldom meet the same skips again.
+SHORT = 16
 # A line break, or a word with the spaces before it: no piece reaches over their edges.
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
 
 
+def _draws(key: int, n: int) -> np.ndarray:
+    """``n`` random 64-bit numbers that ``key`` fixes (SplitMix64)."""
+    x = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 class Codec:
     """Encoder and decoder for a BPE SentencePiece model with byte fallback."""
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.limit, self.seed = int(dropout * (1 << 64)), seed
+        self.seed = seed
+        # Logarithm of the chance that a merge is not skipped.
+        self.kept = log(1 - dropout) if dropout < 1 else -inf
         self.pieces, self.raw, self.bytes = {}, [], [0] * 256
         for i in range(sp.vocab_size()):
             piece = sp.id_to_piece(i)
@@ -56,12 +69,16 @@ class Codec:
             else:
                 self.pieces[piece] = (-sp.get_score(i), i)
                 self.raw.append(piece.replace(SPACE, " ").encode())
-        self.known = [Memo(partial(self._cut, variant=v), MEMORY // VARIANTS) for v in range(VARIANTS)]
+        self.whole = Memo(lambda unit: self._cut(unit, repeat(-1)), MEMORY // 2)
+        self.skipped = Memo(lambda way: self._cut(way[0], chain(way[1:], repeat(-1))), MEMORY // 2)
 
-    def _cut(self, unit: str, variant: int) -> bytes:
-        """Ids of one unit, as little-endian 32-bit integers."""
+    def _cut(self, unit: str, skips: Iterator[int]) -> tuple[int, bytes]:
+        """How many merges come up in one unit, and its ids as little-endian 32-bit integers.
+
+        ``skips`` are the numbers of the merges to skip, ascending from 0; -1 ends them.
+        """
         parts = [SPACE if c == " " else c if c != SPACE else LITERAL for c in unit]
-        n, pieces, limit, key = len(parts), self.pieces, self.limit, self.seed * VARIANTS + variant
+        n, pieces, met, skip = len(parts), self.pieces, 0, next(skips)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(pieces[m][0], i, i + 1, m) for i in range(n - 1) if (m := parts[i] + parts[i + 1]) in pieces]
         heapify(agenda)
@@ -69,7 +86,9 @@ class Codec:
             _, i, j, merged = heappop(agenda)
             if parts[i] is None or after[i] != j or parts[i] + (parts[j] or "") != merged:
                 continue
-            if limit and xxhash.xxh64_intdigest(f"{i} {merged} {unit}" if n < 64 else f"{i} {merged}", key) < limit:
+            met += 1
+            if met - 1 == skip:
+                skip = next(skips)
                 continue
             parts[i], parts[j] = merged, None
             after[i] = k = after[j]
@@ -86,22 +105,54 @@ class Codec:
                     ids.append(found[1])
                 else:
                     ids += [self.bytes[b] for b in (SPACE if p == LITERAL else p).encode()]
-        return np.array(ids, "<i4").tobytes()
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a text. An empty text has none; others start with a space, as the models expect."""
-        units = _UNIT.findall(" " + text) if text else []
-        return np.frombuffer(b"".join(map(self.known[variant].__getitem__, units)), "<i4")
+        return met, np.array(ids, "<i4").tobytes()
+
+    def _skips(self, draw: int) -> Iterator[int]:
+        """Numbers of the merges that ``draw`` skips: the gaps between them are geometric."""
+        at = -1
+        while True:
+            at += 1 + int(log((draw + 0.5) / 2**64) / self.kept)
+            yield at
+            draw = xxhash.xxh64_intdigest(b"", draw)
+
+    def _drop(self, unit: str, draw: int) -> bytes:
+        """Ids of one unit under the skips of ``draw``."""
+        if len(unit) > SHORT:
+            return self._cut(unit, self._skips(draw))[1]
+        way, (met, ids) = (unit,), self.whole[unit]
+        for skip in self._skips(draw):
+            if skip >= met:
+                return ids
+            way += (skip,)
+            met, ids = self.skipped[way]
+
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
+        """Ids of a text. An empty text has none; others start with a space, as the models expect.
+
+        ``document`` is a 64-bit number that, with the seed, fixes the draws of all words.
+        """
+        if not text:
+            return np.zeros(0, "<i4")
+        units = _UNIT.findall(" " + text)
+        met, ids = zip(*map(self.whole.__getitem__, units))
+        if self.kept:
+            draws = _draws(xxhash.xxh64_intdigest(document.to_bytes(8, "little", signed=True), self.seed), len(units))
+            first = np.log((draws + 0.5) / 2**64) / self.kept
+            at, ids = np.flatnonzero(first < np.array(met)), list(ids)
+            for i, draw in zip(at.tolist(), draws[at].tolist()):
+                ids[i] = self._drop(units[i], draw)
+        return np.frombuffer(b"".join(ids), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
-def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42, copy: Column | None = None) -> DataFrame:
     """Encode every text and decode it again.
 
     ``model_path`` names a BPE SentencePiece model with byte fallback; the Spark
-    driver reads it and sends it along. Returns ``doc_id``, ``pieces`` (ids),
+    driver reads it and sends it along. ``copy`` numbers rows that repeat a document;
+    rows alike in id, text and number are cut alike. Returns ``doc_id``, ``pieces`` (ids),
     ``n_pieces`` and ``restored`` (whether decoding gave back the text), one row per
     row of ``docs``. A null text counts as empty and has no pieces.
     """
@@ -116,8 +167,8 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 4
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                texts, variants = rows["text"].to_pylist(), rows["variant"].to_pylist()
-                ids = [codec.encode(t, v) for t, v in zip(texts, variants)]
+                texts, documents = rows["text"].to_pylist(), rows["document"].to_pylist()
+                ids = [codec.encode(t, d) for t, d in zip(texts, documents)]
                 sizes = np.array([len(x) for x in ids], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
@@ -129,5 +180,5 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 4
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(VARIANTS)).cast("int").alias("variant"),
+        F.xxhash64("doc_id", "text", F.lit(1) if copy is None else copy.cast("int")).alias("document"),
     ).mapInArrow(run, "doc_id long, pieces array<int>, n_pieces int, restored boolean")

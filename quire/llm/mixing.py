@@ -146,9 +146,13 @@ def mix_counts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float
     )
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged."""
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42, number: str | None = None) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged.
+
+    With ``number``, a column of that name is added that counts the copies of a row from 1.
+    """
     _, plan = plan_mix(docs, weights, cap, seed)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", F.lit(1.0).alias("preference"))
     times = with_sources(rows, plan).select("row", copies(seed).cast("int").alias("copies")).filter("copies > 0")
-    return times.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    repeated = times.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number"))
+    return repeated.select("row.*", *([F.col("number").alias(number)] if number else []))

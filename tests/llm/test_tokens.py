@@ -24,6 +24,28 @@ def test_dropout_varies_the_pieces_and_keeps_the_text(docs, piece_model):
     assert long and all(a[i].pieces != b[i].pieces for i in long)
 
 
+def test_every_occurrence_of_a_word_has_its_own_draw(spark, piece_model):
+    with open(piece_model, "rb") as f:
+        data = f.read()
+    codec = merge_dropout.Codec(data, 0.1, 1)
+    met, whole = codec.whole[" garden"]
+    found = [codec.encode("garden", document).tobytes() for document in range(4000)]
+    # Skipped merges may still lead to the whole word by another way.
+    assert 0.9**met < found.count(whole) / 4000 < 0.9 and len(set(found)) > 5
+    lines = codec.encode("garden\n" + " garden" * 300).tobytes()
+    assert len(lines) > len(whole) * 301 and lines.count(whole) > 50
+    # Long words, whose cuts are not remembered, follow the same draws.
+    codec.whole.clear()
+    short, merge_dropout.SHORT = merge_dropout.SHORT, 0
+    try:
+        assert found == [codec.encode("garden", document).tobytes() for document in range(4000)]
+    finally:
+        merge_dropout.SHORT = short
+    copies = spark.createDataFrame([(1, "the garden of words " * 20, n) for n in range(1, 5)], "doc_id long, text string, copy int")
+    rows = merge_dropout.encode(copies, piece_model, copy=copies["copy"]).collect()
+    assert len({tuple(r.pieces) for r in rows}) == 4 and all(r.restored for r in rows)
+
+
 def test_without_dropout_pieces_are_those_of_the_library(texts, piece_model):
     with open(piece_model, "rb") as f:
         data = f.read()
