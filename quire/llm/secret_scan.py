@@ -30,8 +30,14 @@ BASE_KINDS = ("assign", "access", "hex")
 # Kinds that structure confirms: DER or OpenSSH private keys, in base64 or hexadecimal, and signed tokens.
 KINDS = (*BASE_KINDS, "der", "openssh", "signed")
 
-# Full lines of an armoured key and what begins the next line; or one line of any length.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*|[A-Za-z0-9+/]{22,})={0,2}")
+# How the keys begin in base64: a DER sequence, or the OpenSSH mark.
+_KEY_START = re.compile(r"M[A-I]|b3Bl")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# Between lines of a key: line breaks, also written as \n in a quoted string, and indentation.
+_BREAK = re.compile(r"[\x20\t]*(?:\\+[rn]|[\r\n])(?:\\+[rnt]|[\x20\t\r\n])*")
+_PADDING = re.compile(r"={0,2}")
+# Bytes of the shortest key that is looked at.
+_SHORTEST = 16
 _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){16,}(?![0-9A-Fa-f])")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 _SEQUENCE, _INTEGER, _CONSTRUCTED, _DEEPEST = 0x30, 0x02, 0x20, 16
@@ -81,24 +87,29 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """Whether ``data`` has the OpenSSH mark and length-prefixed fields that fill it exactly."""
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` begins with: its mark and length-prefixed fields; 0 if there is none."""
     mark = b"openssh-key-v1\0"
     if not data.startswith(mark):
-        return False
+        return 0
     at, keys = len(mark), None
     fields = 3
     while fields:
         size = int.from_bytes(data[at : at + 4], "big")
         at, fields = at + 4 + size, fields - 1
         if at > len(data):
-            return False
+            return 0
         if not fields and keys is None:
             keys = int.from_bytes(data[at : at + 4], "big")
             at, fields = at + 4, keys + 1
             if fields > len(data):
-                return False
-    return at == len(data)
+                return 0
+    return at
+
+
+def is_openssh_key(data: bytes) -> bool:
+    """Whether ``data`` has the OpenSSH mark and length-prefixed fields that fill it exactly."""
+    return 0 < _openssh_size(data) == len(data)
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -114,14 +125,55 @@ def _key_kind(data: bytes) -> str | None:
     return "der" if is_der_key(data) else "openssh" if is_openssh_key(data) else None
 
 
+def _read(text: str, at: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of base64 from ``at`` on, over line breaks, and where they end in the text."""
+    left, end, lines = -(-size * 4 // 3), at, []
+    while left and (line := _LINE.match(text, at)):
+        end = min(line.end(), at + left)
+        lines.append(text[at:end])
+        left -= end - at
+        if not (gap := _BREAK.match(text, line.end())):
+            break
+        at = gap.end()
+    found = "".join(lines)
+    # A single character beyond whole bytes belongs to what follows the key.
+    return _decode(found[:-1] if len(found) % 4 == 1 else found)[:size], end
+
+
+def _der_size(data: bytes) -> int:
+    """Bytes of the DER value that ``data`` begins with, by its header."""
+    more = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + more + (int.from_bytes(data[2 : 2 + more], "big") if more else data[1])
+
+
+def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Private keys in base64, on one line or many; their own lengths tell where they end."""
+    done = 0
+    for m in _KEY_START.finditer(text):
+        start, before = m.start(), text[max(0, m.start() - 2) : m.start()]
+        if start < done or (_LINE.match(before[-1:]) and before not in ("\\n", "\\r", "\\t")):
+            continue
+        head, _ = _read(text, start, 15)
+        if len(head) < 15:
+            continue
+        if head[0] == _SEQUENCE:
+            # Version 0 or 1 comes first in a private key; words that look like base64 end here.
+            size = _der_size(head) if re.match(rb"0(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0\1]", head, re.DOTALL) else 0
+        else:
+            size = _openssh_size(_read(text, start, len(text))[0])
+        if size < _SHORTEST:
+            continue
+        data, end = _read(text, start, size)
+        if len(data) == size and not _LINE.match(text, end) and (kind := _key_kind(data)):
+            done = _PADDING.match(text, end).end()
+            yield kind, start, done
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
-    for pattern, decode in ((_BASE64, _decode), (_HEX_BYTES, bytes.fromhex)):
-        for m in pattern.finditer(text):
-            # A key may end with a full line; the next one then begins with some other word.
-            for found in dict.fromkeys((m[0], m[0].rpartition("\n")[0].rstrip("\r"))):
-                if kind := _key_kind(decode(found)):
-                    yield kind, m.start(), m.start() + len(found)
-                    break
+    yield from _base64_keys(text)
+    for m in _HEX_BYTES.finditer(text):
+        if kind := _key_kind(bytes.fromhex(m[0])):
+            yield kind, *m.span()
     for m in _SIGNED.finditer(text):
         if is_signed_token(m[1], m[2]):
             yield "signed", *m.span()

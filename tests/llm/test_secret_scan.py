@@ -48,6 +48,18 @@ def test_encoded_keys_are_confirmed_by_their_lengths():
     assert spans(base64.b64encode(openssh_key()[:-1]).decode()) == []
 
 
+def test_keys_in_quoted_strings_indented_or_on_short_lines():
+    for kind, key in (("der", private_key(2)), ("der", private_key(3, 61)), ("openssh", openssh_key())):
+        text = base64.b64encode(key).decode()
+        for width in (20, 48, 64, 76):
+            lines = [text[i : i + width] for i in range(0, len(text), width)]
+            for gap in ("\\n", "\\r\\n", "\\\\n", "\n", "\r\n", "\n    ", "\n\t"):
+                armoured = gap.join(lines)
+                whole = f'"key": "-----BEGIN PRIVATE KEY-----{gap}{armoured}{gap}-----END PRIVATE KEY-----{gap}"'
+                assert [k for k in kinds(whole) if k[0] == kind] == [(kind, armoured)]
+                assert (kind, armoured) in kinds(f"begin{gap}{armoured}{gap}End of it")
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'someone'})}.c2ln"
