@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from quire.operators.ranking import position_in_order
 
 GRAM, WINDOW = 5, 8
-# Words; a longer run without white space is cut into tokens of this many characters.
-TOKEN = r"[^\x20\x09-\x0D]{1,16}"
+# Words of up to 16 characters; in a longer run without white space, as in Chinese or Thai, every character is a
+# token, so that a shared passage has the same tokens wherever in a run it starts.
+TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,16}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 LAST = (1 << 31) - 1
 # Ids that share a block when neighbours are looked up.
 BLOCK = 1024

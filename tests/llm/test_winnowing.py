@@ -32,6 +32,16 @@ def test_shared_runs_are_found(spark):
     assert near.filter("near > 0").count() == 50
 
 
+def test_passages_without_white_space_are_found_at_any_offset(spark):
+    rng = random.Random(6)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    passage = text(100)
+    rows = [(text(20) + passage + text(9), text(20 + shift) + passage) for shift in range(1, 17)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    near = df.select(winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b"))).alias("near"))
+    assert near.filter("near > 0.3").count() == 16
+
+
 def test_next_document(spark, monkeypatch, docs):
     monkeypatch.setattr(winnowing, "BLOCK", 16)
     rows = sorted(docs.collect(), key=lambda r: -r.doc_id)
