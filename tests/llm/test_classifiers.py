@@ -1,5 +1,6 @@
 """The two trained filters on made-up examples kept out of training."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -49,3 +50,39 @@ def test_urls_without_a_rule_are_judged_by_their_wording(spark):
     judged = url_filter.judge(pages, {"good/": "allow", "bad/": "block"}).filter(F.col("rule").isNull()).collect()
     assert len(judged) == 200
     assert sum(r.verdict == ["allow", "block"][r.page_id % 2] for r in judged) >= 190
+
+
+def test_every_ruled_url_counts_in_full(spark):
+    # Made-up URLs: the wording that tells stands after 3,000 bytes.
+    rng = random.Random(3)
+    words = [["garden", "school"], ["casino", "pills"]]
+    path = lambda i: "/" + "x" * 3000 + "".join("/" + rng.choice(words[i % 2]) for _ in range(40))
+    urls = [f"http://{['good', 'bad'][i % 2]}{path(i)}" for i in range(80)] + [f"http://else{path(i)}" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge(pages, {"good/": "allow", "bad/": "block"}).filter(F.col("rule").isNull()).collect()
+    assert [r.verdict for r in sorted(judged)] == ["allow", "block"] * 10
+
+
+def test_gains_follow_from_the_counts(spark):
+    urls = [(b"abab", 1, 0), (b"abcab", 1, 0), (b"bbb", 0, 1), (b"cab", 0, 1), (b"xyz", 0, 0)]
+    counts = {}
+    for url, *n in urls:
+        for i in range(len(url)):
+            old = counts.setdefault((bytes(5) + url)[i : i + 6], [0, 0])
+            old[:] = [a + b for a, b in zip(old, n)]
+    grams = spark.createDataFrame([(bytearray(g), *n) for g, n in counts.items()], "gram binary, accepted long, rejected long")
+
+    def chance(gram, kind):
+        p = 1 / 256
+        for order in range(6):
+            after = {}
+            for g, n in counts.items():
+                if n[kind] and g[5 - order : 5] == gram[5 - order : 5]:
+                    after[g[5]] = after.get(g[5], 0) + n[kind]
+            if after:
+                p = (after.get(gram[5], 0) + len(after) * p) / (sum(after.values()) + len(after))
+        return p
+
+    found = {bytes(r.gram): r.gain * url_filter.UNIT for r in url_filter._gains(grams).collect()}
+    assert found.keys() == counts.keys()
+    assert all(abs(x - math.log(chance(g, 0) / chance(g, 1))) < 1e-6 for g, x in found.items())
