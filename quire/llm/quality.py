@@ -25,8 +25,8 @@ from quire.llm.sampling import smallest
 from quire.session import ship_package
 
 BUCKETS = 1 << 18
-# Labelled documents to train on, and features of each (spread evenly over its text).
-SAMPLE, SAMPLE_FEATURES = 6000, 1024
+# Labelled documents to train on, each with its whole text.
+SAMPLE = 6000
 DIMENSIONS, EPOCHS, RATE = 8, 12, 0.5
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -99,17 +99,21 @@ class Model:
 
 
 def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 42) -> Model:
-    """Train vectors and output layer. Without examples the model answers 0.5."""
+    """Train vectors and output layer on the features of each text. Without examples the model answers 0.5."""
+    return fit_counts([np.unique(bag, return_counts=True) for bag in bags], labels, seed)
+
+
+def fit_counts(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 42) -> Model:
+    """As ``fit``, from the distinct features of each text and how often each occurs."""
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    unique = [np.unique(bag, return_counts=True) for bag in bags]
     steps, done = max(1, EPOCHS * len(bags)), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(len(bags)):
             rate = np.float32(RATE * (1 - done / steps))
             done += 1
-            at, counts = unique[i]
+            at, counts = bags[i]
             share = (counts / max(1, counts.sum())).astype(np.float32)
             mean = share @ vectors[at]
             z = mean @ out + bias
@@ -140,12 +144,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     @F.pandas_udf("binary")
     def bag(texts: pd.Series) -> pd.Series:
-        found = (features(t) for t in texts)
-        return pd.Series([f[np.linspace(0, len(f) - 1, min(len(f), SAMPLE_FEATURES)).astype(int)].tobytes() for f in found])
+        return pd.Series([np.stack(np.unique(features(t), return_counts=True)).astype(np.int32).tobytes() for t in texts])
 
     rows = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select("doc_id", "label", bag("text").alias("bag")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["label"], r["bag"]))
-    return fit([np.frombuffer(r["bag"], np.int32) for r in rows], np.array([r["label"] for r in rows], int))
+    return fit_counts([tuple(np.frombuffer(r["bag"], np.int32).reshape(2, -1)) for r in rows], np.array([r["label"] for r in rows], int))
 
 
 def score(docs: DataFrame, model: Model) -> Column:

@@ -25,6 +25,15 @@ def test_quality_reads_the_whole_text():
     assert 0 < weight.score(b"") < 1
 
 
+def test_quality_learns_from_whole_texts(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(600 + i)) for i in range(8)]
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    whole = quality.fit([quality.features(t.encode()) for t in texts], [i % 2 for i in range(8)])
+    model = quality.train(docs, docs.select("doc_id", "label"))
+    assert abs(model.weight - whole.weight).max() < 1e-6
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "good.org/": "allow"}
     urls = {
