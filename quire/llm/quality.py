@@ -13,8 +13,9 @@ numbers instead of vectors, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.sampling import smallest
-from quire.session import ship_package
+from quire.session import ship_package, work_dir
 
 BUCKETS = 1 << 18
 # Labelled documents to train on, each with its whole text.
 SAMPLE = 6000
+# Features of the sample that the driver holds at once.
+BATCH_BYTES = 128 << 20
 DIMENSIONS, EPOCHS, RATE = 8, 12, 0.5
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -98,44 +101,61 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 42) -> Model:
+Bag = tuple[np.ndarray, np.ndarray, int]
+
+
+def fit(bags: list[np.ndarray], labels: list[int] | np.ndarray, seed: int = 42) -> Model:
     """Train vectors and output layer on the features of each text. Without examples the model answers 0.5."""
-    return fit_counts([np.unique(bag, return_counts=True) for bag in bags], labels, seed)
+    examples = [(*np.unique(bag, return_counts=True), label) for bag, label in zip(bags, labels)]
+    return fit_batches(lambda _: examples, 1, seed)
 
 
-def fit_counts(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 42) -> Model:
-    """As ``fit``, from the distinct features of each text and how often each occurs."""
+def fit_batches(batch: Callable[[int], list[Bag]], batches: int, seed: int = 42) -> Model:
+    """As ``fit``, on examples that ``batch(0)`` to ``batch(batches - 1)`` give.
+
+    An example holds the distinct features of a text, how often each occurs, and the
+    label. Every step moves the text's average by the learning rate times the
+    gradient, however unevenly its features are spread, so long texts can't make
+    the vectors diverge.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    steps, done = max(1, EPOCHS * len(bags)), 0
-    for _ in range(EPOCHS):
-        for i in rng.permutation(len(bags)):
-            rate = np.float32(RATE * (1 - done / steps))
-            done += 1
-            at, counts = bags[i]
-            share = (counts / max(1, counts.sum())).astype(np.float32)
-            mean = share @ vectors[at]
-            z = mean @ out + bias
-            p = np.exp(z - z.max())
-            p /= p.sum()
-            p[labels[i]] -= 1
-            back = out @ p
-            out -= rate * np.outer(mean, p)
-            bias -= rate * p
-            vectors[at] -= rate * len(at) * share[:, None] * back
+    for epoch in range(EPOCHS):
+        for turn, k in enumerate(rng.permutation(batches)):
+            rate = np.float32(RATE * (1 - (epoch + turn / batches) / EPOCHS))
+            examples = batch(int(k))
+            for i in rng.permutation(len(examples)):
+                at, counts, label = examples[i]
+                share = (counts / max(1, counts.sum())).astype(np.float32)
+                mean = share @ vectors[at]
+                z = mean @ out + bias
+                p = np.exp(z - z.max())
+                p /= p.sum()
+                p[label] -= 1
+                back = out @ p
+                out -= rate * np.outer(mean, p)
+                bias -= rate * p
+                if len(at):
+                    vectors[at] -= (rate / (share @ share)) * share[:, None] * back
     turn = out[:, 1] - out[:, 0]
-    return Model(vectors @ turn, float(bias[1] - bias[0]))
+    model = Model(vectors @ turn, float(bias[1] - bias[0]))
+    if not (np.isfinite(model.weight).all() and np.isfinite(model.bias)):
+        raise ArithmeticError("training diverged: a weight is not finite")
+    return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, batch_bytes: int = BATCH_BYTES) -> Model:
     """Train on at most ``sample`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; rows with another or no
     label are left out). Documents without a label, and labels without a
-    document, are ignored; a null text counts as empty.
+    document, are ignored; a null text counts as empty. The features of the
+    picked texts are stored in the shared work folder, and the driver reads them
+    in batches of about ``batch_bytes``.
     """
     ship_package(docs.sparkSession)
+    work_dir(docs.sparkSession)
     known = labels.filter(F.col("label").isin(0, 1)).select(
         F.col("doc_id").alias("labelled"), F.col("label").cast("int").alias("label")
     )
@@ -146,9 +166,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     def bag(texts: pd.Series) -> pd.Series:
         return pd.Series([np.stack(np.unique(features(t), return_counts=True)).astype(np.int32).tobytes() for t in texts])
 
-    rows = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select("doc_id", "label", bag("text").alias("bag")).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["bag"]))
-    return fit_counts([tuple(np.frombuffer(r["bag"], np.int32).reshape(2, -1)) for r in rows], np.array([r["label"] for r in rows], int))
+    bags = (
+        texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"))
+        .select("doc_id", "label", bag("text").alias("bag"))
+        .checkpoint()
+    )
+    batches = max(1, -(-(bags.agg(F.sum(F.length("bag"))).first()[0] or 0) // batch_bytes))
+
+    @lru_cache(maxsize=1)
+    def batch(k: int) -> list[Bag]:
+        rows = bags.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k).collect()
+        rows.sort(key=lambda r: (r["doc_id"], r["label"], r["bag"]))
+        return [(*np.frombuffer(r["bag"], np.int32).reshape(2, -1), r["label"]) for r in rows]
+
+    return fit_batches(batch, batches)
 
 
 def score(docs: DataFrame, model: Model) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quire.llm import quality, url_filter
@@ -34,6 +35,21 @@ def test_quality_learns_from_whole_texts(spark):
     assert abs(model.weight - whole.weight).max() < 1e-6
 
 
+def test_quality_stays_finite_on_long_uneven_texts(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    common = ["the", "of", "and"]
+    rows = []
+    for i in range(120):
+        own = words[i % 2 :: 2]
+        rows.append((i, " ".join(rng.choices(common, k=3000) + rng.choices(own, k=6000)), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.train(docs, docs.filter("doc_id < 60").select("doc_id", "label"), batch_bytes=1 << 20)
+    assert np.isfinite(model.weight).all()
+    tested = docs.filter("doc_id >= 60").select("label", quality.score(docs, model).alias("score")).collect()
+    assert sum((r.score >= 0.5) == r.label for r in tested) >= 57
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "good.org/": "allow"}
     urls = {
