@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns a table. ``run`` writes i
 as Parquet to the shared work folder and hands what it reads back to the next
 stage, so a lost executor never costs more than the stage at work. All stages but
 the last keep the columns of ``documents``; the mix adds the number of the copy.
+
+A null text counts as empty. The classifier scores empty texts like any other;
+those it accepts are copies of one another, so one of them stays, and as it has no
+words, no mix ever takes it. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -36,13 +40,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the number of copies that brings their sources to the target weights, numbered in ``copy``."""
-    return mixing.mix(docs, number="copy")
+    """Documents in the number of copies that brings their sources to the target weights.
+
+    The number of the copy comes last, as ``copy``, or ``copy_`` and so on where the
+    table has such a column of its own.
+    """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return mixing.mix(docs, number=name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as SentencePiece ids, each copy of a document cut in its own way."""
-    return merge_dropout.encode(docs, jobs.tokenizer_file("piece_bpe_32k.model"), copy=F.col("copy"))
+    """The mix as SentencePiece ids, each copy (numbered in the last column) of a document cut in its own way."""
+    return merge_dropout.encode(docs, jobs.tokenizer_file("piece_bpe_32k.model"), copy=F.col(f"`{docs.columns[-1]}`"))
 
 
 STAGES = [
