@@ -18,6 +18,7 @@ from quire.llm import (
     token_counts,
     token_files,
     url_filter,
+    vector_codes,
     winnowing,
 )
 from quire.session import ship_package, work_dir
@@ -134,3 +135,15 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under the unigram vocabulary."""
     return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen-byte code of every vector, and what is lost by it and by all vectors of its label."""
+    codes, books = vector_codes.compress(table(spark, root, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_sha256(books)).alias("codebooks_sha256"),
+    )
