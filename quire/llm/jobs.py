@@ -12,6 +12,7 @@ from quire.llm import (
     exact_dedup,
     merge_dropout,
     mixing,
+    prefix_trie,
     quality,
     secret_scan,
     simhash,
@@ -147,3 +148,15 @@ def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
         "label_error",
         F.lit(vector_codes.codebooks_sha256(books)).alias("codebooks_sha256"),
     )
+
+
+def share_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations, each opened by up to three turns of the first in its group of twenty.
+
+    The shared openings stand for system prompts and few-shot examples, which many
+    conversations begin with.
+    """
+    length = F.crc32(F.col("conv_id").cast("string")) % 4
+    turns = prefix_trie.numbered_turns(table(spark, root, "conversations"))
+    opened = prefix_trie.with_shared_openings(turns, F.col("conv_id") - F.col("conv_id") % 20, length, 3)
+    return prefix_trie.prefix_trie(opened)
