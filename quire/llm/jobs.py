@@ -12,6 +12,7 @@ from quire.llm import (
     exact_dedup,
     merge_dropout,
     mixing,
+    overlap_join,
     prefix_trie,
     quality,
     secret_scan,
@@ -160,3 +161,8 @@ def share_prefixes(spark: SparkSession, root: str) -> DataFrame:
     turns = prefix_trie.numbered_turns(table(spark, root, "conversations"))
     opened = prefix_trie.with_shared_openings(turns, F.col("conv_id") - F.col("conv_id") % 20, length, 3)
     return prefix_trie.prefix_trie(opened)
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word shingles."""
+    return overlap_join.similar_documents(table(spark, root, "documents"), SHINGLE_WORDS, 85)
