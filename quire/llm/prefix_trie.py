@@ -120,7 +120,7 @@ def _nodes(rows: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.r_[True, (conv[1:] != conv[:-1]) | (depth[1:] != depth[:-1] + 1)])
     tries, row_of = {}, {}
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
-        top = int(depth[start]) - 1
+        top = int(depth[start])  # the trie counts the root's row as the first
         key = (top, above_a[start], above_b[start])
         path = digests[start:end]
         row_of[id(path)] = start

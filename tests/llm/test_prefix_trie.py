@@ -51,6 +51,8 @@ def rows():
         found += [(c, t, rng.choice(["user", "assistant"]) if t else "user", say(), 0) for t in range(rng.randint(1, 6))]
     for c in (1003, 1005, 1010, 1021):
         found += [(c, t, "user", f"turn {t}", 0) for t in range(60 if c < 1020 else 35)]
+    # Turns that differ from depth 3 on, under long conversations with the same opening.
+    found += [(c, t, "user", f"turn {t if t < 3 else c}", 0) for c in range(2003, 2400, 20) for t in range(4 + c % 9)]
     odd = [(5000, None, None, None, 0), (5000, 3, "user", "a", 0), (5000, 3, "user", "a", 0), (5001, 0, "", "", 0), (None, 1, "user", "x", 0)]
     return found + odd
 
