@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,8 +52,6 @@ def rows():
         found += [(c, t, rng.choice(["user", "assistant"]) if t else "user", say(), 0) for t in range(rng.randint(1, 6))]
     for c in (1003, 1005, 1010, 1021):
         found += [(c, t, "user", f"turn {t}", 0) for t in range(60 if c < 1020 else 35)]
-    # Turns that differ from depth 3 on, under long conversations with the same opening.
-    found += [(c, t, "user", f"turn {t if t < 3 else c}", 0) for c in range(2003, 2400, 20) for t in range(4 + c % 9)]
     odd = [(5000, None, None, None, 0), (5000, 3, "user", "a", 0), (5000, 3, "user", "a", 0), (5001, 0, "", "", 0), (None, 1, "user", "x", 0)]
     return found + odd
 
@@ -89,6 +88,23 @@ def test_chains_are_filed_at_the_fattest_depth():
             assert fattest(low, high) == max(range(low + 1, high + 1), key=lambda x: x & -x)
 
 
+def test_nodes_of_one_batch():
+    rng = random.Random(4)
+    for _ in range(30):
+        convs = {c: [0, *rng.choices([1, 1, 1, 1, 2], k=rng.randint(0, 20))] for c in range(60)}
+        through = {}
+        rows = []
+        for c, turns in convs.items():
+            for d in range(len(turns)):
+                a, above = hash(tuple(turns[: d + 1])), hash(tuple(turns[:d])) if d else 0
+                rows.append((c, d, a, a + 1, above, above + 1 if d else 0, 1, d))
+                through.setdefault((d, a), []).append(c)
+        made = prefix_trie._nodes(pd.DataFrame(rows, columns=["conv_id", "depth", "a", "b", "above_a", "above_b", "words", "total"]))
+        found = {(r.depth, r.a): (r.n_convs, r.conv_id) for r in made.itertuples()}
+        assert len(made) == len(found)
+        assert found == {node: (len(own), min(own)) for node, own in through.items()}
+
+
 def test_exits():
     rng = random.Random(2)
     texts = {"".join(rng.choices("ab", k=rng.randint(1, 12))) for _ in range(200)}
