@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import connected
 from quire.llm.memo import built
-from quire.llm.spread import join_spread
+from quire.operators.spread import join_spread
 from quire.session import ship_package, work_dir
 
 # Shingles are counted in this many bits' worth of buckets, to tell rare from frequent.

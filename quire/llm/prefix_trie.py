@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.spread import join_spread
 from quire.operators.ranking import position_in_order
+from quire.operators.spread import join_spread
 from quire.session import ship_package, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.memo import built
-from quire.llm.spread import join_spread
+from quire.operators.spread import join_spread
 from quire.session import ship_package, work_dir
 
 SCALE = 256
