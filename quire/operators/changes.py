@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import moment, slugify
 from quire.operators.posts import PUBLISHED, distinct_posts
-from quire.operators.ranking import carry_forward
+from quire.operators.ranking import carry_forward, position_in_order
 
 EXCERPT_CHARS = 200
 EXCERPT_MORE = "..."
@@ -186,9 +186,9 @@ def blank_profiles(new_users: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_new_ids(rows: DataFrame, existing: DataFrame, unique_col: str) -> DataFrame:
-    """Give rows ids above the current maximum: max(id) + a unique positive key."""
+    """Give rows the ids that follow the highest one in use, in order of ``unique_col``."""
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return rows.withColumn("id", top + F.col(unique_col))
+    return position_in_order(rows, [F.col(unique_col)], name="__place").withColumn("id", top + F.col("__place")).drop("__place")
 
 
 # ---------------------------------------------------------------- seeding

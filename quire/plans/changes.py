@@ -162,8 +162,8 @@ def refresh_post_views(spark: SparkSession, root: str, out: str | None = None) -
 def save_forms(s: Site, submitted: dict[str, DataFrame], out: str | None = None) -> DataFrame:
     """Save back-office forms, given by table, and publish the tables they change as one snapshot.
 
-    Returns ``table_name``, ``form_id`` and ``outcome`` of every form; refused
-    forms are written with their reasons.
+    Returns ``table_name``, ``form_id``, ``outcome`` and ``reasons`` of every form;
+    refused forms are also written on their own.
     """
     out = out or output_dir(s.spark, "save_forms")
     stored = {t: s.table(t) for t in CONTENT_TABLES}
@@ -178,7 +178,7 @@ def save_forms(s: Site, submitted: dict[str, DataFrame], out: str | None = None)
         [df.select(F.lit(t).alias("table_name"), "form_id", "outcome", "reasons") for t, df in judged.items()],
     )
     report.where(F.size("reasons") > 0).write.parquet(f"{out}/refused")
-    return report.drop("reasons")
+    return report
 
 
 def merge_site(s: Site, incoming: dict[str, DataFrame], out: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Saved forms and merged imports, on small made-up tables; listing pages against the jobs they combine."""
 
 import datetime as dt
+import random
 
 import pytest
 
-from quire.operators import forms, merging
+from quire.operators import changes, forms, merging
 from quire.plans import job
 from quire.sources.tables import SCHEMAS
 
@@ -48,7 +49,49 @@ def test_forms_are_judged_and_applied(spark, stored):
         6: ("invalid", ["missing:id"]),
     }
     after = sorted(tuple(r)[:4] for r in forms.apply_forms(judged, stored["categories"], NOW).collect())
-    assert after == [(1, "Tea", "tea", ""), (2, "Rye", "rye", "new"), (6, "Oat", "oat", "")]
+    assert after == [(1, "Tea", "tea", ""), (2, "Rye", "rye", "new"), (3, "Oat", "oat", "")]
+
+
+@pytest.mark.parametrize("in_order", [100_000, 0])
+def test_a_batch_is_saved_as_one_by_one(spark, stored, monkeypatch, in_order):
+    monkeypatch.setattr(forms, "IN_ORDER", in_order)
+    rng = random.Random(6)
+    names = [f"n{i}" for i in range(25)] + ["Tea"]
+    slugs = [f"s{i}" for i in range(40)] + ["rye"]
+    rows = [(i, None, rng.choice(names), rng.choice(slugs), "") for i in rng.sample(range(1, 1000), 300)]
+    rows += [(2000 + i, None, f"chain{i}", f"chain-{i + i % 2}", "") for i in range(8)]
+    forms_of = spark.createDataFrame(rows, "form_id long, id long, name string, slug string, description string")
+    judged = forms.judge_forms("categories", forms_of, stored).checkpoint()
+    held, wanted = ({"Tea", "Rye"}, {"tea", "rye"}), {}
+    for number, _, name, slug, _ in sorted(rows):
+        taken = [f"unique:{key}" for key, value, own in (("name", name, held[0]), ("slug", slug, held[1])) if value in own]
+        wanted[number] = ("duplicate" if taken else "added", taken)
+        if not taken:
+            held[0].add(name)
+            held[1].add(slug)
+    assert {r.form_id: (r.outcome, r.reasons) for r in judged.collect()} == wanted
+    after = forms.apply_forms(judged, stored["categories"], NOW).collect()
+    assert len({r.name for r in after}) == len({r.slug for r in after}) == len(after)
+    assert sorted(r.id for r in after) == list(range(1, len(after) + 1))
+
+
+@pytest.mark.parametrize("in_order", [100_000, 0])
+def test_the_last_edit_of_a_row_counts(spark, stored, monkeypatch, in_order):
+    monkeypatch.setattr(forms, "IN_ORDER", in_order)
+    rows = [(1, 2, "Rye", "rye", "a"), (2, 2, "Oat", "rye", "b"), (3, 1, "Oat", "tea", "c"), (4, 2, "Oat", "oat", "d")]
+    submitted = spark.createDataFrame(rows, "form_id long, id long, name string, slug string, description string")
+    judged = forms.judge_forms("categories", submitted, stored).checkpoint()
+    assert {r.form_id: r.outcome for r in judged.collect()} == {1: "updated", 2: "updated", 3: "duplicate", 4: "updated"}
+    after = sorted(tuple(r)[:4] for r in forms.apply_forms(judged, stored["categories"], NOW).collect())
+    assert after == [(1, "Tea", "tea", ""), (2, "Oat", "oat", "d")]
+
+
+def test_repeated_imports_keep_ids_dense(spark, stored):
+    users = stored["users"]
+    for turn in range(3):
+        new = users.limit(2).selectExpr("id + 1000000 as id", f"concat('u{turn}-', id) as username", "email", "first_name", "last_name", "is_staff", "date_joined")
+        users = users.unionByName(changes.with_new_ids(new, users, "id").select(*users.columns)).checkpoint()
+    assert sorted(r.id for r in users.collect()) == list(range(1, 9))
 
 
 def test_form_must_name_a_stored_parent(spark, stored):
