@@ -7,7 +7,7 @@ import shlex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import ASCII_LOWER, ASCII_UPPER, ascii_lower
+from quire.functions.text import ASCII_LOWER, ASCII_UPPER, ascii_lower, html_escape
 from quire.operators.feeds import PER_PAGE
 from quire.operators.posts import feed_order
 from quire.operators.ranking import position_in_order
@@ -130,3 +130,22 @@ def search_batch(visible: DataFrame, queries: DataFrame) -> DataFrame:
     hits = starts.join(qs, "opening").join(posts, "id").where(found).select("q", "id", "published_at", "created_at")
     ranked = position_in_order(hits, feed_order(), by=["q"], name="rank")
     return ranked.select("q", F.col("id").alias("post_id"), F.col("rank").cast("int"))
+
+
+def search_result_labels(visible: DataFrame, searches: DataFrame) -> DataFrame:
+    """The two headings of every result page of the search strings ``q``.
+
+    The figure counts the posts on the page, and one post is 'result'. A string
+    without hits has one page; the empty string asks for a search term.
+    """
+    page = (F.floor((F.col("rank") - 1) / PER_PAGE) + 1).cast("int").alias("page")
+    shown = search_batch(visible, searches).groupBy("q", page).agg(F.count(F.lit(1)).alias("n"))
+    empty, quoted = F.col("q") == "", F.concat(F.lit('"'), html_escape(F.col("q")), F.lit('"'))
+    n = F.coalesce("n", F.lit(0))
+    found = F.concat(F.lit("Found "), n.cast("string"), F.when(n == 1, " result for ").otherwise(" results for "), quoted)
+    return searches.select("q").where(F.col("q").isNotNull()).distinct().join(shown, "q", "left").select(
+        "q",
+        F.coalesce("page", F.lit(1)).alias("page"),
+        F.when(empty, "Enter a search term").otherwise(F.concat(F.lit("Results for "), quoted)).alias("subheading"),
+        F.when(empty, "").otherwise(found).alias("label"),
+    )

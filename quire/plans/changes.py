@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import changes, edits, forms, merging, traffic
+from quire.operators import changes, differences, edits, forms, merging, traffic
 from quire.operators.posts import distinct_posts
 from quire.operators.validation import validate_submissions
 from quire.plans.common import NOW, PURGE_CATEGORIES, PURGE_USERS, ids, output_dir, site
@@ -189,3 +189,11 @@ def merge_site(s: Site, incoming: dict[str, DataFrame], out: str | None = None)
     outcomes = s.spark.read.parquet(f"{out}/outcomes")
     write_snapshot(merging.merged_tables(outcomes, incoming, stored, NOW), f"{out}/snapshot")
     return outcomes
+
+
+def site_change_log(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Every row added, changed or deleted between two states of the site's tables, by table."""
+    return reduce(
+        DataFrame.unionByName,
+        [differences.changed_rows(before[t], after[t]).select(F.lit(t).alias("table_name"), "id", "change", "fields") for t in before],
+    )

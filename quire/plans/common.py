@@ -20,6 +20,7 @@ SEARCH_QUERY = "Étude"
 ADMIN_SEARCH = 'Étude "of the"'
 BACK_OFFICE_SEARCH = 'RE "s and"'
 RELEVANCE_QUERY = "the"
+FILTER_SEARCHES = ["", "the new"]
 HIT_COUNT_QUERY, HIT_COUNT_PAGE = "the", 2
 PURGE_USERS, PURGE_CATEGORIES = [1], [2]
 FILTER = {"status": "published", "featured": True, "category_id": 1}

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import pages, reports, search, traffic
+from quire.operators import listings, pages, reports, search, traffic
 from quire.operators.posts import distinct_posts
 from quire.plans.common import (
-    ADMIN_SEARCH, BACK_OFFICE_SEARCH, CURRENT_CATEGORY, DATE_PRESET, FILTER, HIT_COUNT_PAGE, HIT_COUNT_QUERY, NOW, PERIOD, RELEVANCE_QUERY,
-    SEARCH_QUERY, site, visible,
+    ADMIN_SEARCH, BACK_OFFICE_SEARCH, CURRENT_CATEGORY, DATE_PRESET, FILTER, FILTER_SEARCHES, HIT_COUNT_PAGE, HIT_COUNT_QUERY, NOW, PERIOD,
+    RELEVANCE_QUERY, SEARCH_QUERY, output_dir, site, visible,
 )
 
 
@@ -195,3 +195,29 @@ def top_posts_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_distinct_slugs_approx(spark: SparkSession, root: str) -> DataFrame:
     return traffic.daily_distinct_slugs(site(spark, root).view_events)
+
+
+def back_office_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every page of the back-office lists in every order, stored so that each can be read alone."""
+    out = out or output_dir(spark, "back_office_pages")
+    lists = {
+        "posts": admin_post_listing(spark, root),
+        "comments": admin_comment_listing(spark, root),
+        "categories": admin_category_listing(spark, root),
+        "profiles": admin_profile_listing(spark, root),
+    }
+    listings.write_pages(listings.list_pages(lists), out)
+    return listings.read_pages(spark, out)
+
+
+def back_office_filter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The figure beside every filter choice, whatever else is chosen and searched for."""
+    s = site(spark, root)
+    return listings.filter_counts(s.posts, s.comments, s.categories, FILTER_SEARCHES, NOW)
+
+
+def search_result_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Headings of the result pages for every category name, and for an empty search."""
+    s = site(spark, root)
+    names = s.categories.select(F.col("name").alias("q"))
+    return search.search_result_labels(visible(s), names.unionByName(spark.range(1).select(F.lit("").alias("q"))))
