@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import shlex
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import ASCII_LOWER, ASCII_UPPER, ascii_lower, html_escape
+from quire.functions.text import ASCII_LOWER, ASCII_UPPER, ascii_lower, blank_to_empty, html_escape
 from quire.operators.feeds import PER_PAGE
 from quire.operators.posts import feed_order
 from quire.operators.ranking import position_in_order
+from quire.session import ship_package
 
 _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
+# Size of the table that tells which runs of characters any search string has.
+SLOT_BITS = 20
 # All Unicode white space; none lies beyond the ideographic space.
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
@@ -106,29 +111,76 @@ def search_hit_counts(visible: DataFrame, q: str, page: int, per_page: int = PER
     )
 
 
-def _openings(text: Column) -> Column:
-    """Every distinct run of one, two and three characters of a text."""
-    longest = F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)(?=(.{1,3}))"), F.lit(1)))
-    shorter = [F.transform(longest, lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
-    return F.array_distinct(F.concat(longest, *shorter))
+def runs(text: str) -> np.ndarray:
+    """Every run of three characters, each as one number; a shorter text is one run."""
+    c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    if len(c) < 3:
+        c = np.pad(c, (0, 3 - len(c)))
+    return c[:-2] << 42 | c[1:-1] << 21 | c[2:]
+
+
+def all_runs(text: str) -> np.ndarray:
+    """Every run of one, two and three characters."""
+    three = runs(text + "\0\0")
+    return np.unique(np.concatenate([three, three >> 21 << 21, three >> 42 << 42]))
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _candidates(texts: DataFrame, qs: DataFrame) -> DataFrame:
+    """Pairs of ``q`` and ``id`` of the texts (``id``, ``t``, ``c``) in which the rarest run of ``q`` occurs."""
+    ship_package(texts.sparkSession)
+
+    @F.pandas_udf("array<long>")
+    def of_query(folded: pd.Series) -> pd.Series:
+        return folded.map(lambda q: np.unique(runs(q)))
+
+    @F.pandas_udf("array<int>")
+    def slots(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda x: np.unique(_slots(np.asarray(x))))
+
+    asked = qs.select("q", of_query("folded").alias("runs")).checkpoint()
+    wanted = np.zeros(1 << SLOT_BITS, bool)
+    wanted[[r["slot"] for r in asked.select(F.explode(slots("runs")).alias("slot")).distinct().collect()]] = True
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    @F.pandas_udf("array<long>")
+    def of_text(title: pd.Series, content: pd.Series) -> pd.Series:
+        def found(t: str, c: str) -> np.ndarray:
+            codes = np.union1d(all_runs(t), all_runs(c))
+            return codes[shared.value[_slots(codes)]]
+
+        return pd.Series([found(t, c) for t, c in zip(title, content)])
+
+    filed = texts.select("id", F.explode(of_text(blank_to_empty("t"), blank_to_empty("c"))).alias("run")).checkpoint()
+    counts = filed.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (
+        asked.select("q", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+        .join(counts, "run")
+        .groupBy("q", "size")
+        .agg(F.min_by("run", F.struct("n", "run")).alias("run"), F.count(F.lit(1)).alias("met"))
+        .where(F.col("met") == F.col("size"))
+    )
+    return filed.join(rarest, "run").select("q", "id")
 
 
 def search_batch(visible: DataFrame, queries: DataFrame) -> DataFrame:
     """Run the public search for a table of strings ``q`` at once, hits ranked per string.
 
-    A string can only occur where its first three characters do (all of a
-    shorter one), so posts and strings are joined on those, and the texts of the
-    pairs found are then searched for the whole string. Ranking per string is
-    skew-safe, so a string matching a third of all posts is still spread over
-    all tasks.
+    Posts are filed under their runs of three characters, of which only those are
+    kept that some string has. Each string is looked up under its rarest run, and
+    only the posts found there are searched for the whole string; one with a run that
+    no post has is done at once. Ranking per string is skew-safe, so a string matching
+    a third of all posts is still spread over all tasks.
     """
     qs = queries.select("q").where(F.col("q").isNotNull() & (F.col("q") != "")).distinct()
-    qs = qs.select("q", ascii_lower("q").alias("folded")).withColumn("opening", F.substring("folded", 1, 3))
+    qs = qs.select("q", ascii_lower("q").alias("folded"))
     posts = visible.select("id", "published_at", "created_at", ascii_lower("title").alias("t"), ascii_lower("content").alias("c"))
-    starts = posts.select("id", F.explode(F.array_union(_openings(F.col("t")), _openings(F.col("c")))).alias("opening"))
     found = F.coalesce(F.col("t").contains(F.col("folded")), F.lit(False)) | F.coalesce(F.col("c").contains(F.col("folded")), F.lit(False))
-    hits = starts.join(qs, "opening").join(posts, "id").where(found).select("q", "id", "published_at", "created_at")
-    ranked = position_in_order(hits, feed_order(), by=["q"], name="rank")
+    hits = _candidates(posts.select("id", "t", "c"), qs).join(posts, "id").join(qs, "q").where(found)
+    ranked = position_in_order(hits.select("q", "id", "published_at", "created_at"), feed_order(), by=["q"], name="rank")
     return ranked.select("q", F.col("id").alias("post_id"), F.col("rank").cast("int"))
 
 
