@@ -43,9 +43,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def longer_first() -> Column:
+    """Preference in a mix: the odds of a document grow with the logarithm of its length."""
+    return F.log2(F.length("text") + 2)
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix of all sources weighted 1, 2, 3 in turn, of the corpus's own size."""
-    return mixing.mix_counts(table(spark, root, "documents"))
+    return mixing.mix_counts(table(spark, root, "documents"), preference=longer_first())
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:

@@ -39,6 +39,10 @@ def _band(rank: Column) -> Column:
     return F.floor(rank / (1 + rank) * BANDS)
 
 
+def _liking(preference: Column | None) -> Column:
+    return (F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))).alias("preference")
+
+
 def targets(sources: DataFrame, cap: float) -> DataFrame:
     """Add each source's ``target``: all words shared out by ``weight``, at most ``cap`` times its words.
 
@@ -70,12 +74,11 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...], cap: float, seed: int, p
     """
     spark = docs.sparkSession
     work_dir(spark)
-    liked = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
     sized = docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        liked.alias("preference"),
+        _liking(preference),
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     placed = position_in_order(sources, [F.col("source").asc_nulls_last()], name="place")
@@ -130,15 +133,20 @@ def copies(seed: int) -> Column:
     return F.col("whole") + F.when((F.col("share") > 0) & more, 1).otherwise(0)
 
 
-def mix_counts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42) -> DataFrame:
+def mix_counts(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42, preference: Column | None = None
+) -> DataFrame:
     """How many words of each document the mix takes.
 
+    With ``preference``, an expression on ``docs``, a document's odds of being drawn
+    are so many times those of others.
+
     Returns ``doc_id``, ``source``, ``size`` (words; null text: 0),
     ``source_size``, ``target``, ``copies`` and ``taken``, one row per row of
     ``docs``. A source's taken words miss its target by at most half the size of
     the document at the cut. Rows repeating an id are taken alike; reruns agree.
     """
-    sized, plan = plan_mix(docs, weights, cap, seed)
+    sized, plan = plan_mix(docs, weights, cap, seed, preference)
     return (
         with_sources(sized, plan)
         .withColumn("copies", copies(seed))
@@ -146,13 +154,15 @@ def mix_counts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float
     )
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42, number: str | None = None) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged.
+def mix(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 42, preference: Column | None = None, number: str | None = None
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_counts`` takes it, columns unchanged.
 
     With ``number``, a column of that name is added that counts the copies of a row from 1.
     """
-    _, plan = plan_mix(docs, weights, cap, seed)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", F.lit(1.0).alias("preference"))
+    _, plan = plan_mix(docs, weights, cap, seed, preference)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", _liking(preference))
     times = with_sources(rows, plan).select("row", copies(seed).cast("int").alias("copies")).filter("copies > 0")
     repeated = times.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number"))
     return repeated.select("row.*", *([F.col("number").alias(number)] if number else []))

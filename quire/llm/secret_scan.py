@@ -12,7 +12,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,10 @@ def _elements(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] |
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one DER sequence that starts with version 0 or 1, as private keys do, and is whole inside."""
+    """Whether ``data`` is one DER sequence that starts with version 0 or 1, as private keys do, and is whole inside.
+
+    Keys are a few levels deep; a value of more than ``_DEEPEST`` levels isn't taken for one.
+    """
     top = _elements(data, 0, len(data)) if data[:1] == bytes([_SEQUENCE]) else None
     inner = _elements(data, *top[0][1:]) if top and len(top) == 1 else None
     if not inner or len(inner) < 2 or inner[0][0] != _INTEGER or data[inner[0][1] : inner[0][2]] not in (b"\0", b"\1"):
@@ -87,29 +91,31 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
-def _openssh_size(data: bytes) -> int:
-    """Bytes of the OpenSSH key that ``data`` begins with: its mark and length-prefixed fields; 0 if there is none."""
+def _openssh_size(read: Callable[[int, int], bytes], limit: int) -> int:
+    """Bytes of an OpenSSH key: its mark and length-prefixed fields; 0 if there is none within ``limit``.
+
+    ``read(first, size)`` gives bytes of it; only the lengths are read, not what they span.
+    """
     mark = b"openssh-key-v1\0"
-    if not data.startswith(mark):
+    if read(0, len(mark)) != mark:
         return 0
     at, keys = len(mark), None
     fields = 3
     while fields:
-        size = int.from_bytes(data[at : at + 4], "big")
-        at, fields = at + 4 + size, fields - 1
-        if at > len(data):
+        at, fields = at + 4 + int.from_bytes(read(at, 4), "big"), fields - 1
+        if at > limit:
             return 0
         if not fields and keys is None:
-            keys = int.from_bytes(data[at : at + 4], "big")
+            keys = int.from_bytes(read(at, 4), "big")
             at, fields = at + 4, keys + 1
-            if fields > len(data):
+            if fields > limit:
                 return 0
     return at
 
 
 def is_openssh_key(data: bytes) -> bool:
     """Whether ``data`` has the OpenSSH mark and length-prefixed fields that fill it exactly."""
-    return 0 < _openssh_size(data) == len(data)
+    return 0 < _openssh_size(lambda first, size: data[first : first + size], len(data)) == len(data)
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -125,19 +131,38 @@ def _key_kind(data: bytes) -> str | None:
     return "der" if is_der_key(data) else "openssh" if is_openssh_key(data) else None
 
 
-def _read(text: str, at: int, size: int) -> tuple[bytes, int]:
-    """Up to ``size`` bytes of base64 from ``at`` on, over line breaks, and where they end in the text."""
-    left, end, lines = -(-size * 4 // 3), at, []
-    while left and (line := _LINE.match(text, at)):
-        end = min(line.end(), at + left)
-        lines.append(text[at:end])
-        left -= end - at
-        if not (gap := _BREAK.match(text, line.end())):
-            break
-        at = gap.end()
-    found = "".join(lines)
-    # A single character beyond whole bytes belongs to what follows the key.
-    return _decode(found[:-1] if len(found) % 4 == 1 else found)[:size], end
+class Lines:
+    """Lines of base64 that follow one another from ``at`` on, read once, with access to any part of what they hold."""
+
+    def __init__(self, text: str, at: int):
+        self.starts, self.offsets, lines, n = [], [], [], 0
+        while line := _LINE.match(text, at):
+            self.starts.append(at)
+            self.offsets.append(n)
+            lines.append(line[0])
+            n, self.end = n + len(line[0]), line.end()
+            if not (gap := _BREAK.match(text, self.end)):
+                break
+            at = gap.end()
+        self.chars = "".join(lines)
+
+    def place(self, start: int) -> int:
+        """Where the character at position ``start`` of the text comes among those of all lines."""
+        line = bisect_right(self.starts, start) - 1
+        return self.offsets[line] + start - self.starts[line]
+
+    def read(self, place: int, first: int, size: int) -> bytes:
+        """``size`` bytes, from byte ``first`` on, of the value that begins at ``place``; fewer where the lines end."""
+        place, skip = place + first // 3 * 4, first % 3
+        part = self.chars[place : place - (-(skip + size) * 4 // 3)]
+        # A single character beyond whole bytes belongs to what follows the key.
+        return _decode(part[:-1] if len(part) % 4 == 1 else part)[skip : skip + size]
+
+    def end_of(self, place: int, size: int) -> int:
+        """Position in the text where ``size`` bytes from ``place`` on end."""
+        last = min(len(self.chars), place - (-size * 4 // 3))
+        line = bisect_left(self.offsets, last) - 1
+        return self.starts[line] + last - self.offsets[line]
 
 
 def _der_size(data: bytes) -> int:
@@ -147,24 +172,32 @@ def _der_size(data: bytes) -> int:
 
 
 def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
-    """Private keys in base64, on one line or many; their own lengths tell where they end."""
-    done = 0
+    """Private keys in base64, on one line or many; their own lengths tell where they end.
+
+    Keys of fewer than ``_SHORTEST`` bytes, which hold no secret worth the name, are
+    passed over.
+    """
+    done, lines = 0, None
     for m in _KEY_START.finditer(text):
         start, before = m.start(), text[max(0, m.start() - 2) : m.start()]
         if start < done or (_LINE.match(before[-1:]) and before not in ("\\n", "\\r", "\\t")):
             continue
-        head, _ = _read(text, start, 15)
+        if lines is None or start >= lines.end:
+            lines = Lines(text, start)
+        place = lines.place(start)
+        head = lines.read(place, 0, 15)
         if len(head) < 15:
             continue
         if head[0] == _SEQUENCE:
             # Version 0 or 1 comes first in a private key; words that look like base64 end here.
             size = _der_size(head) if re.match(rb"0(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0\1]", head, re.DOTALL) else 0
         else:
-            size = _openssh_size(_read(text, start, len(text))[0])
-        if size < _SHORTEST:
+            size = _openssh_size(lambda first, n: lines.read(place, first, n), (len(lines.chars) - place) * 3 // 4)
+        end = lines.end_of(place, size)
+        if size < _SHORTEST or _LINE.match(text, end):
             continue
-        data, end = _read(text, start, size)
-        if len(data) == size and not _LINE.match(text, end) and (kind := _key_kind(data)):
+        data = lines.read(place, 0, size)
+        if len(data) == size and (kind := _key_kind(data)):
             done = _PADDING.match(text, end).end()
             yield kind, start, done
 

@@ -146,9 +146,15 @@ class SequenceReader:
         self.ids, self.docs = map(pa.ipc.open_file, opened)
 
     def sequences(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one batch, a row per sequence."""
+        """Ids and mask of one batch, a row per sequence, both as they lie in the file.
+
+        The mask has one bit per id, 1 for those of documents, and eight to a byte,
+        lowest first: ``np.unpackbits(mask, axis=1, bitorder="little")``.
+        """
         found = self.ids.get_batch(batch)
-        return tuple(found[c].flatten().to_numpy(zero_copy_only=c == "ids").reshape(-1, SEQUENCE) for c in ("ids", "mask"))
+        bits = found["mask"].values.buffers()[1]
+        ids = found["ids"].flatten().to_numpy().reshape(-1, SEQUENCE)
+        return ids, np.frombuffer(bits, np.uint8, len(ids) * SEQUENCE // 8).reshape(-1, SEQUENCE // 8)
 
     def slices(self, start: int, n: int) -> Iterator[np.ndarray]:
         """The ``n`` ids from ``start`` on, in pieces that lie within one batch each."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import mixing
 
@@ -45,6 +46,18 @@ def test_mix_repeats_rows_as_counted(sources):
     assert mixed == {i: n for i, n in counts.items() if n}
 
 
+def test_draws_follow_the_preference(spark):
+    rows = [(i, "w w w w", ["a", "b", "c"][i % 3], [1.0, 4.0, None][i // 3 % 3]) for i in range(18_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    found = mixing.mix_counts(docs, weights=(1, 2, 3), preference=F.col("liked")).join(docs.select("doc_id", "liked"), "doc_id")
+    share = {r.liked: r.share for r in found.where("source = 'a'").groupBy("liked").agg(F.avg("copies").alias("share")).collect()}
+    odds = {k: p / (1 - p) for k, p in share.items()}
+    assert 3.2 < odds[4.0] / odds[1.0] < 5 and 0.8 < odds[None] / odds[1.0] < 1.25
+    counts = {r.doc_id: r.copies for r in found.collect() if r.copies}
+    mixed = {r.doc_id: r["count"] for r in mixing.mix(docs, preference=F.col("liked")).groupBy("doc_id").count().collect()}
+    assert mixed == counts
+
+
 def test_word_sizes(docs):
     want = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()}
     assert {r.doc_id: r.size for r in mixing.mix_counts(docs).collect()} == want

@@ -3,6 +3,7 @@
 import base64
 import json
 import random
+import time
 
 from quire.llm.secret_scan import spans
 
@@ -65,3 +66,11 @@ def test_signed_tokens_need_a_header_with_an_algorithm():
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'someone'})}.c2ln"
     assert kinds(f"({token})") == [("signed", token)]
     assert spans(f"{part({'typ': 'none'})}.{part({'sub': 'someone'})}.c2ln") == []
+
+
+def test_long_runs_of_key_beginnings_take_seconds():
+    # Made-up text: every line begins like an OpenSSH key, and half of them with its whole mark.
+    text = "b3BlbnNzaC1rZXktdjEA\nb3BlAAAA\n" * 35_000
+    start = time.monotonic()
+    assert spans(text) == []
+    assert time.monotonic() - start < 20

@@ -88,6 +88,8 @@ def test_token_files_round_trip(spark, docs, tokenizer_dir, tmp_path):
         reader = token_files.SequenceReader(folder, r["name"])
         for k in range(reader.ids.num_record_batches):
             ids, mask = reader.sequences(k)
+            assert not ids.flags.owndata and not mask.flags.owndata
+            mask = np.unpackbits(mask, axis=1, bitorder="little")
             assert ids.shape == mask.shape and ids.shape[1] == token_files.SEQUENCE
             sizes += int(mask.sum())
     assert sizes == start
