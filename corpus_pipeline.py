@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     name = "copy"
     while name in map(str.lower, docs.columns):
         name += "_"
-    return mixing.mix(docs, number=name)
+    return mixing.mix(docs, preference=jobs.longer_first(), number=name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
