@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import (
@@ -14,8 +14,8 @@ from quire.functions.text import (
     page_url,
     teaser,
 )
-from quire.operators.feeds import PER_PAGE, category_pages, count_pages, feed_pages, featured_posts, related_posts
-from quire.operators.posts import distinct_posts, enrich_posts, visible_posts
+from quire.operators.feeds import PER_PAGE, RELATED_COUNT, category_pages, count_pages, feed_pages, featured_posts
+from quire.operators.posts import distinct_posts, enrich_posts, feed_order, published_posts, visible_posts
 from quire.operators.reports import comment_counts
 from quire.operators.search import search_batch
 
@@ -118,8 +118,8 @@ def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, sea
 def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comments: DataFrame) -> DataFrame:
     """One nested record per visible post with its comments and related posts.
 
-    Comments and related posts are aggregated separately per post (each array
-    sorted by its rank) and left-joined, so a post without children gets [].
+    Comments are gathered per post, newest first; related posts come from one short
+    list per category. A post without either gets [].
     Reading the record counts no view.
     """
     e = enrich_posts(posts, users, categories)
@@ -136,15 +136,14 @@ def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comm
     comment_arrays = live.groupBy(F.col("post_id").alias("id")).agg(
         F.sort_array(F.collect_list("c"), asc=False).alias("cs")
     )
-    pub = distinct_posts(posts).select(
-        F.col("id").alias("related_id"), "slug", "title", teaser("excerpt", RELATED_TEASER_WORDS).alias("teaser")
-    )
-    rel = related_posts(posts).join(pub, "related_id")
-    related_arrays = rel.groupBy(F.col("post_id").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "slug", "title", "teaser"))).alias("rs")
+    # Each category's first posts, one more than shown, as the post itself may be among them.
+    place = F.row_number().over(Window.partitionBy("category_id").orderBy(*feed_order())).alias("place")
+    first = published_posts(posts).select("category_id", "id", "slug", "title", teaser("excerpt", RELATED_TEASER_WORDS).alias("teaser"), place)
+    strips = first.where(F.col("place") <= RELATED_COUNT + 1).groupBy("category_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "id", "slug", "title", "teaser"))).alias("strip")
     )
     counts = comment_counts(posts, comments).withColumnRenamed("active_comments", "comment_count")
-    out = e.join(comment_arrays, "id", "left").join(related_arrays, "id", "left").join(counts, "id", "left")
+    out = e.join(comment_arrays, "id", "left").join(strips, "category_id", "left").join(counts, "id", "left")
     return out.select(
         "id",
         "title",
@@ -160,7 +159,7 @@ def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comm
             F.coalesce("cs", F.array()), lambda c: F.struct(c["name"].alias("name"), c["date_label"].alias("date_label"), c["body_html"].alias("body_html"))
         ).alias("comments"),
         F.transform(
-            F.coalesce("rs", F.array()), lambda r: F.struct(r["slug"].alias("slug"), r["title"].alias("title"), r["teaser"].alias("teaser"))
+            F.slice(F.filter(F.coalesce("strip", F.array()), lambda r: r["id"] != F.col("id")), 1, RELATED_COUNT), lambda r: F.struct(r["slug"].alias("slug"), r["title"].alias("title"), r["teaser"].alias("teaser"))
         ).alias("related"),
     )
 

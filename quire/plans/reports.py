@@ -146,15 +146,20 @@ def post_cards(spark: SparkSession, root: str) -> DataFrame:
     return pages.post_cards(s.posts, s.users, s.categories)
 
 
-def render_post_details(spark: SparkSession, root: str) -> DataFrame:
+def render_post_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one finished record per post page, and return what was written."""
     s = site(spark, root)
-    return pages.post_details(s.posts, s.users, s.categories, s.comments)
+    out = out or output_dir(spark, "render_post_details")
+    pages.post_details(s.posts, s.users, s.categories, s.comments).write.parquet(out)
+    return spark.read.parquet(out)
 
 
-def render_listing_pages(spark: SparkSession, root: str) -> DataFrame:
-    """All listing pages; the category names serve as search strings."""
+def render_listing_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one finished record per listing page, and return what was written; the category names serve as search strings."""
     s = site(spark, root)
-    return pages.listing_pages(s.posts, s.users, s.categories, s.categories.select(F.col("name").alias("q")))
+    out = out or output_dir(spark, "render_listing_pages")
+    pages.listing_pages(s.posts, s.users, s.categories, s.categories.select(F.col("name").alias("q"))).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def sitemap_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,9 @@ Every job writes through ``foreachBatch`` into a folder partitioned by batch
 id, overwriting that batch's partition: a batch replayed after a failure
 rewrites the same rows, so sinks are exactly once. Aggregates run in update
 mode and write absolute totals, so the current value of a key is the row of
-the highest batch id -- replays never double count.
+the highest batch id -- replays never double count. Every ``MERGE_EVERY`` batches
+the current values are written as one table, so a reader opens that and the few
+batches since, however long a stream has run.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from quire.sources.snapshots import read_if_there
 from quire.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+MERGE_EVERY = 20
 # Keeps state on disk: the seen ids of a long log outgrow an executor's memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,18 +43,36 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str | None) -> StreamingQuery:
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
-
-
-def latest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row written by the highest batch id."""
-    rows = spark.read.parquet(out)
+    conf, key = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    others = conf.get(key)
+    conf.set(key, STATE_STORE)
+    try:
+        return w.start()  # takes the settings of this moment
+    finally:
+        conf.set(key, others)
+
+
+def _write_totals(df: DataFrame, out: str, batch_id: int, keys: list[str]) -> None:
+    _write_batch(df, f"{out}/changes", batch_id)
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        _write_batch(latest_totals(df.sparkSession, out, keys, batch_id), f"{out}/merged", batch_id)
+
+
+def latest_totals(spark: SparkSession, out: str, keys: list[str], last: int | None = None) -> DataFrame:
+    """Current value per key: the row written by the highest batch id, up to ``last`` if given."""
+    rows = spark.read.parquet(f"{out}/changes")
+    if last is None:
+        last = rows.agg(F.max(BATCH)).first()[0] or 0
+    # Of a batch that is being merged just now, only the changes are there.
+    merged = last // MERGE_EVERY * MERGE_EVERY - 1
+    rows = rows.where((F.col(BATCH) > merged) & (F.col(BATCH) <= last))
+    if merged >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{out}/merged/{BATCH}={merged}").withColumn(BATCH, F.lit(merged)))
     values = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)])
     return rows.groupBy(*keys).agg(F.max_by(values, BATCH).alias("last")).select(*keys, "last.*")
 
@@ -65,7 +86,7 @@ def stream_post_views(
     kept in state.
     """
     totals = events.dropDuplicates(["event_id"]).groupBy("slug").agg(F.sum(weight()).alias("hits"))
-    return _start(totals, lambda df, b: _write_batch(df, out, b), checkpoint, "update", available_now, name)
+    return _start(totals, lambda df, b: _write_totals(df, out, b, ["slug"]), checkpoint, "update", available_now, name)
 
 
 def stream_post_views_deduped(
@@ -125,7 +146,7 @@ def stream_daily_post_traffic(
         .groupBy("slug", F.to_date("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum(weight()).alias("hits"))
     )
-    return _start(daily, lambda df, b: _write_batch(df, out, b), checkpoint, "update", available_now, name)
+    return _start(daily, lambda df, b: _write_totals(df, out, b, ["slug", "day"]), checkpoint, "update", available_now, name)
 
 
 def daily_traffic_result(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:

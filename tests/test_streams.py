@@ -32,7 +32,8 @@ def _feed(spark, steps, dest, name):
                 os.link(f"{s}/{f}", f"{dest}/{os.path.basename(s)}-{f}")
 
 
-def test_post_views_stream_survives_restart(spark, data_dir, tmp_path):
+def test_post_views_stream_survives_restart(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
     root = f"{data_dir}/sf0.001"
     posts, events = read_table(spark, root, "posts"), read_table(spark, root, "view_events")
     # Redeliver some events much later, so copies fall into different batches.
@@ -49,6 +50,9 @@ def test_post_views_stream_survives_restart(spark, data_dir, tmp_path):
     got = {r.id: r.hits for r in jobs.post_views_result(spark, posts, out).collect()}
     want = {r.id: r.hits for r in traffic.post_hits(posts, events).collect()}
     assert got == want
+    assert len(os.listdir(f"{out}/merged")) == 2
+    store = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(store) != jobs.STATE_STORE
     daily_out, daily_ck = str(tmp_path / "dsink"), str(tmp_path / "dck")
     jobs.stream_daily_post_traffic(stream(), daily_out, daily_ck).awaitTermination()
     got_d = {(r.id, r.day): (r.events, r.hits) for r in jobs.daily_traffic_result(spark, posts, daily_out).collect()}
