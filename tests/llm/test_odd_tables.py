@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quire.llm import exact_dedup, merge_dropout, mixing, quality, secret_scan, simhash, token_counts, token_files, url_filter, winnowing
+from quire.llm import exact_dedup, merge_dropout, mixing, overlap_join, quality, secret_scan, simhash, token_counts, token_files, url_filter, winnowing
 
 RULES = {"org/": "allow", "net/": "block"}
 
@@ -21,6 +21,7 @@ def write_and_read(docs, folder):
 OPERATORS = {
     "exact": lambda d, f: exact_dedup.group_copies(d),
     "near": lambda d, f: simhash.near_duplicates(d, 4, 4),
+    "overlap": lambda d, f: overlap_join.similar_documents(d, 4, 85),
     "mix": lambda d, f: mixing.mix_counts(d),
     "quality": lambda d, f: d.select(quality.score(d, quality.train(d, d.select("doc_id", F.lit(1).alias("label"))))),
     "dropout": lambda d, f: merge_dropout.encode(d, model("piece_bpe_32k.model")),
