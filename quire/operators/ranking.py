@@ -112,3 +112,42 @@ def carry_forward(
         *local.columns, *[F.coalesce(f"__l_{c}", f"__c_{c}").alias(f"{c}{suffix}") for c in cols]
     )
     return out.drop(_B, *[f"__l_{c}" for c in cols])
+
+
+# How the earlier rows of a group are folded, and how two such results combine.
+FOLDS = {
+    "min": (F.min, F.least),
+    "sum": (F.sum, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))),
+}
+
+
+def fold_before(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    cols: Sequence[str],
+    fold: str,
+    suffix: str = "_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``<c><suffix>`` = the ``fold`` ('min' or 'sum') of ``c`` over the earlier rows of the group.
+
+    Null where no earlier row has a value. A hot group is split into ranges, as
+    for ``carry_forward``; each range adds the result of the ranges before it.
+    """
+    aggregate, combine = FOLDS[fold]
+    ranged, _ = _ranges(df, [*[F.col(b) for b in by], *order], partitions)
+    ranged = ranged.checkpoint(eager=True)
+    before = Window.partitionBy(_B, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[aggregate(c).over(before).alias(f"__l_{c}") for c in cols])
+    totals = ranged.groupBy(_B, *by).agg(*[aggregate(c).alias(f"__t_{c}") for c in cols])
+    earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        F.col(_B).alias("__cb"),
+        *[F.col(b).alias(f"__cg_{b}") for b in by],
+        *[aggregate(f"__t_{c}").over(earlier).alias(f"__c_{c}") for c in cols],
+    )
+    cond = [F.col(_B) == F.col("__cb")] + [F.col(b).eqNullSafe(F.col(f"__cg_{b}")) for b in by]
+    return local.join(carried, cond).select(
+        *df.columns, *[combine(F.col(f"__l_{c}"), F.col(f"__c_{c}")).alias(f"{c}{suffix}") for c in cols]
+    )

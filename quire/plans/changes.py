@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import changes, differences, edits, forms, merging, traffic
-from quire.operators.posts import distinct_posts
+from quire.operators import changes, differences, edits, forms, merging, traffic, versions
+from quire.operators.lookups import key_matches
+from quire.operators.posts import distinct_posts, published_posts
 from quire.operators.validation import validate_submissions
 from quire.plans.common import NOW, PURGE_CATEGORIES, PURGE_USERS, ids, output_dir, site
 from quire.sources.snapshots import write_snapshot
-from quire.sources.tables import CONTENT_TABLES, Site
+from quire.sources.tables import CONTENT_TABLES, Site, read_table
 
 
 def _targets(spark: SparkSession, root: str):
@@ -105,25 +106,43 @@ def change_log_posts(spark: SparkSession, root: str, out: str | None = None) ->
     return edits.change_log(s.posts, after, last)
 
 
-def accept_comment_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Judge every submission; accepted ones become active comments, the rest go to rejects."""
-    s = site(spark, root)
-    out = out or output_dir(spark, "accept_comment_submissions")
-    judged = validate_submissions(s.comment_submissions, s.posts)
-    judged.write.mode("overwrite").parquet(f"{out}/judged")
-    back = spark.read.parquet(f"{out}/judged")
+def _judge_submissions(s: Site, posts: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every submission against ``posts`` and write the rejects.
+
+    Returns (judged submissions, comments to add).
+    """
+    validate_submissions(s.comment_submissions, posts).write.mode("overwrite").parquet(f"{out}/judged")
+    judged = s.spark.read.parquet(f"{out}/judged")
     accepted = changes.with_new_ids(
-        back.where("accepted").select(
+        judged.where("accepted").select(
             "seq", "post_id", "name", "email", "content", F.col("ts").alias("created_at"), F.lit(True).alias("active")
         ),
         s.comments,
         "seq",
-    ).drop("seq")
-    back.where(~F.col("accepted")).select("seq", "ts", "slug", "name", "email", "content", "errors").write.mode(
+    )
+    judged.where(~F.col("accepted")).select("seq", "ts", "slug", "name", "email", "content", "errors").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejects")
-    write_snapshot({"comments": s.comments.unionByName(accepted.select(*s.comments.columns))}, f"{out}/snapshot")
-    return back.select("seq", "accepted", "post_id", "name", "email", "content", "errors")
+    return judged, accepted.select(*s.comments.columns)
+
+
+def post_version_traffic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each edit did to a post's traffic: events and hits of every version of every post."""
+    out = out or output_dir(spark, "post_version_traffic")
+    s = site(spark, root)
+    _, skipped, _ = edits.replay_post_edits(s.posts, s.post_edits)
+    skipped.write.mode("overwrite").parquet(f"{out}/skipped")
+    found = versions.post_versions(s.posts, s.post_edits, spark.read.parquet(f"{out}/skipped")).checkpoint()
+    return versions.version_traffic(found, s.view_events)
+
+
+def accept_comment_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Judge every submission; accepted ones become active comments, the rest go to rejects."""
+    s = site(spark, root)
+    out = out or output_dir(spark, "accept_comment_submissions")
+    judged, accepted = _judge_submissions(s, s.posts, out)
+    write_snapshot({"comments": s.comments.unionByName(accepted)}, f"{out}/snapshot")
+    return judged.select("seq", "accepted", "post_id", "name", "email", "content", "errors")
 
 
 def daily_comment_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -144,19 +163,53 @@ def submission_error_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _count_views(s: Site, posts: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the hits of every published post. Returns (that report, ``posts`` with the hits added to their views)."""
+    traffic.post_hits(posts, s.view_events).write.mode("overwrite").parquet(f"{out}/report")
+    report = s.spark.read.parquet(f"{out}/report")
+    counted = posts.join(report.select("id", F.col("hits").alias("__hits")), "id", "left").withColumn(
+        "views", F.col("views") + F.coalesce("__hits", F.lit(0))
+    )
+    return report, counted.select(*posts.columns)
+
+
 def refresh_post_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold the event log into view counters and publish the new posts table."""
     s = site(spark, root)
     out = out or output_dir(spark, "refresh_post_views")
-    report = traffic.post_hits(s.posts, s.view_events)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    back = spark.read.parquet(f"{out}/report")
-    delta = back.select("id", F.col("hits").alias("__hits"))
-    posts = s.posts.dropDuplicates(["id"]).join(delta, "id", "left").withColumn(
-        "views", F.col("views") + F.coalesce("__hits", F.lit(0))
-    ).select(*s.posts.columns)
+    report, posts = _count_views(s, distinct_posts(s.posts), out)
     write_snapshot({"posts": posts}, f"{out}/snapshot")
-    return back
+    return report
+
+
+def publish_site_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply every log to the stored tables and publish posts and comments as one snapshot.
+
+    Post edits come first, so comments and views meet the slugs and statuses
+    that the edits leave. Moderation touches stored comments only. A comment
+    form whose slug several published posts share is refused as
+    'post:not_found', while a view of that slug counts for each of them.
+    Returns one row per post with the views and comments it gained. Skipped
+    edits and refused forms are written beside the snapshot, with reasons.
+    """
+    out = out or output_dir(spark, "publish_site_update")
+    s, edited, _ = _replay(spark, root, out)
+    one_post = key_matches(published_posts(edited), "slug").where(F.col("__n") == 1).select("slug")
+    judged, accepted = _judge_submissions(s, edited.join(one_post, "slug", "left_semi"), out)
+    moderated = changes.apply_moderation(s.comments, s.moderation_actions).select(*s.comments.columns)
+    report, posts = _count_views(s, edited, out)
+    folder = write_snapshot({"posts": posts, "comments": moderated.unionByName(accepted)}, f"{out}/snapshot")
+
+    added = judged.where("accepted").groupBy(F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("comments_added"))
+    active = read_table(spark, folder, "comments").where("active").groupBy(F.col("post_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("active_comments")
+    )
+    gained = read_table(spark, folder, "posts").select("id", "slug", "title", "status", "featured", "views")
+    for counts in (report.select("id", "hits"), added, active):
+        gained = gained.join(counts, "id", "left")
+    return gained.fillna(0, ["hits", "comments_added", "active_comments"]).select(
+        "slug", "title", "status", "featured", "views", "hits", "comments_added", "active_comments"
+    )
 
 
 def save_forms(s: Site, submitted: dict[str, DataFrame], out: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import listings, pages, reports, search, traffic
+from quire.operators import listings, pages, privacy, redirects, reports, search, traffic
 from quire.operators.posts import distinct_posts
 from quire.plans.common import (
     ADMIN_SEARCH, BACK_OFFICE_SEARCH, CURRENT_CATEGORY, DATE_PRESET, FILTER, FILTER_SEARCHES, HIT_COUNT_PAGE, HIT_COUNT_QUERY, NOW, PERIOD,
@@ -162,6 +162,20 @@ def render_listing_pages(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def broken_link_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """The published post that each requested but missing slug most likely meant."""
+    s = site(spark, root)
+    return redirects.broken_link_redirects(s.view_events, s.posts)
+
+
+def export_personal_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one record of everything held per e-mail address, and return the ids of the rows in each."""
+    s = site(spark, root)
+    out = out or output_dir(spark, "export_personal_data")
+    privacy.personal_records(s.users, s.profiles, s.posts, s.comments, s.comment_submissions).write.parquet(out)
+    return privacy.record_ids(spark.read.parquet(out))
+
+
 def sitemap_entries(spark: SparkSession, root: str) -> DataFrame:
     s = site(spark, root)
     return pages.sitemap_entries(visible(s), s.categories)
