@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import changes, differences, edits, forms, merging, traffic, versions
+from quire.operators import changes, differences, edits, forms, merging, suggestions, traffic, versions
 from quire.operators.lookups import key_matches
 from quire.operators.posts import distinct_posts, published_posts
 from quire.operators.validation import validate_submissions
@@ -59,6 +59,12 @@ def moderation_action_counts(spark: SparkSession, root: str) -> DataFrame:
     return changes.moderation_counts(s.comments, s.moderation_actions)
 
 
+def moderation_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A decision for each comment nobody has moderated, where comments like it were."""
+    s = site(spark, root)
+    return suggestions.moderation_suggestions(s.comments, s.moderation_actions)
+
+
 def backfill_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append one blank profile per user without one; existing profiles stay as they are."""
     s = site(spark, root)
