@@ -30,55 +30,42 @@ def all_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([orphans(tables[c], c, col, tables[p]) for c, col, p in PARENT_LINKS])
 
 
+def _shared_values(rows: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that two or more distinct rows hold; only rows with a repeated value are compared in full."""
+    repeated = lambda df: df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
+    return repeated(rows.join(repeated(rows.where(F.col(key).isNotNull())), key, "left_semi").distinct())
+
+
 def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split the distinct rows of each table into kept rows and a quarantine.
 
     A distinct row is quarantined when its id breaks a field or parent rule
-    (parents are checked against the distinct input, so quarantine does not
+    (parents are checked against the whole input, so quarantine does not
     cascade) or when it shares a unique key value with another distinct row.
-    Each table is checked against its own rules and links only.
+    Each table is checked against its own rules and links only. The checks leave
+    ids and key values; whole rows are met again only where they are written.
     Returns (kept tables, quarantine rows of table_name, id, reasons).
     """
-    # Each distinct table feeds its own checks, its children's parent checks and
-    # both outputs; checkpoint it once so the de-duplicating shuffle runs once.
-    distinct = {t: df.distinct().checkpoint() for t, df in tables.items()}
     rules = field_rules()
-    empty = F.array().cast("array<string>")
     kept, quarantined = {}, []
-    for t, d in distinct.items():
-        found = []
+    for t, rows in tables.items():
+        found = [orphans(rows, t, col, tables[parent]).select("id", F.lit(f"orphan:{col}").alias("reason"))
+                 for child, col, parent in PARENT_LINKS if child == t and parent in tables]
         if t in rules:
-            found.append(
-                field_violations(d, t).select(
-                    "id", F.concat(F.lit("field:"), F.col("field"), F.lit(":"), F.col("rule")).alias("reason")
-                )
-            )
-        for child, col, parent in PARENT_LINKS:
-            if child == t and parent in distinct:
-                found.append(
-                    orphans(d, t, col, distinct[parent]).select("id", F.lit(f"orphan:{col}").alias("reason"))
-                )
-        flagged = d
-        reason_cols = []
-        if found:
-            id_reasons = _union(found).groupBy("id").agg(F.collect_set("reason").alias("__id_reasons"))
-            flagged = flagged.join(id_reasons, "id", "left")
-            reason_cols.append(F.coalesce("__id_reasons", empty))
-        for k in UNIQUE_KEYS.get(t, []):
-            bad = (
-                d.where(F.col(k).isNotNull())
-                .groupBy(F.col(k).alias(f"__v_{k}"))
-                .agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1)
-                .select(f"__v_{k}", F.lit(f"unique:{k}").alias(f"__r_{k}"))
-            )
-            flagged = flagged.join(bad, flagged[k] == bad[f"__v_{k}"], "left").drop(f"__v_{k}")
-            reason_cols.append(F.when(F.col(f"__r_{k}").isNotNull(), F.array(F.col(f"__r_{k}"))).otherwise(empty))
-        reasons = F.array_sort(F.array_distinct(F.concat(*reason_cols))) if reason_cols else empty
-        # Kept rows and quarantine both come from one pass over the flagged rows.
-        flagged = flagged.withColumn("__reasons", reasons).checkpoint()
-        kept[t] = flagged.where(F.size("__reasons") == 0).select(*d.columns)
-        quarantined.append(
-            flagged.where(F.size("__reasons") > 0).select(F.lit(t).alias("table_name"), "id", F.col("__reasons").alias("reasons"))
-        )
+            reason = F.concat(F.lit("field:"), F.col("field"), F.lit(":"), F.col("rule"))
+            found.append(field_violations(rows, t).select("id", reason.alias("reason")))
+        # What makes a row a bad one, by the column that it is known by.
+        bad = [("id", _union(found).groupBy("id").agg(F.collect_set("reason").alias("__why")).checkpoint())] if found else []
+        bad += [(k, _shared_values(rows, k).withColumn("__why", F.array(F.lit(f"unique:{k}"))).checkpoint()) for k in UNIQUE_KEYS.get(t, [])]
+
+        kept[t] = rows.distinct()
+        for key, why in bad:
+            kept[t] = kept[t].join(why, key, "left_anti")
+        held = _union([rows.join(why, key, "left_semi") for key, why in bad]).distinct() if bad else rows.limit(0)
+        reasons = [F.array().cast("array<string>")]
+        for n, (key, why) in enumerate(bad):
+            why = why.select(F.col(key).alias(f"__key_{n}"), F.col("__why").alias(f"__why_{n}"))
+            held = held.join(why, F.col(key) == F.col(f"__key_{n}"), "left")
+            reasons.append(F.coalesce(f"__why_{n}", reasons[0]))
+        quarantined.append(held.select(F.lit(t).alias("table_name"), "id", F.array_sort(F.array_distinct(F.concat(*reasons))).alias("reasons")))
     return kept, _union(quarantined)
