@@ -45,36 +45,34 @@ def post_cards(posts: DataFrame, users: DataFrame, categories: DataFrame) -> Dat
     )
 
 
-def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every page of the home, category and search lists and the featured strip, with its cards.
-
-    ``searches`` holds search strings as ``q``. Cards differ by list: the strip
-    has shorter teasers, and lists leave out the category or views where their
-    pages don't show them. Only ids and ranks are listed and paged; card texts
-    are joined to them once, and a page gathers ``PER_PAGE`` of them at most. An
-    empty list has one page without cards.
-    """
-    shown = visible_posts(posts, users, categories)
+def place_posts(shown: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each visible post's rank in every home, category and search list and the featured strip that shows it."""
     kind = lambda name: F.lit(name).alias("kind")
     key = lambda c: F.col(c).cast("string").alias("list_key")
     none = F.lit("").alias("list_key")
-    placed = (
+    return (
         feed_pages(shown).select(kind("home"), none, "id", "rank")
         .unionByName(category_pages(shown).select(kind("category"), key("category_id"), "id", "rank"))
         .unionByName(search_batch(shown, searches).select(kind("search"), key("q"), F.col("post_id").alias("id"), "rank"))
         .unionByName(featured_posts(shown).select(kind("featured"), none, "id", F.col("position").alias("rank")))
-        .checkpoint()
     )
-    one = users.sparkSession.range(1)
-    lists = (
-        one.select(F.explode(F.array(F.lit("home"), F.lit("featured"))).alias("kind"), none)
-        .unionByName(categories.select(kind("category"), key("id")))
-        .unionByName(searches.select(kind("search"), key("q")))
+
+
+def all_lists(categories: DataFrame, searches: DataFrame) -> DataFrame:
+    """``kind`` and ``list_key`` of every list, empty ones included."""
+    one = categories.sparkSession.range(1)
+    return (
+        one.select(F.explode(F.array(F.lit("home"), F.lit("featured"))).alias("kind"), F.lit("").alias("list_key"))
+        .unionByName(categories.select(F.lit("category").alias("kind"), F.col("id").cast("string").alias("list_key")))
+        .unionByName(searches.select(F.lit("search").alias("kind"), F.col("q").alias("list_key")))
         .where(F.col("list_key").isNotNull())
         .distinct()
     )
-    strip, e = F.col("kind") == "featured", enrich_posts(posts, users, categories)
-    texts = e.select(
+
+
+def card_texts(posts: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
+    """What the cards of every visible post are made of, whichever list shows them."""
+    return enrich_posts(posts, users, categories).select(
         "id",
         "title",
         page_url("post", "slug").alias("url"),
@@ -87,25 +85,50 @@ def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, sea
         "views",
         "featured",
     )
-    card = F.struct(
+
+
+def card() -> Column:
+    """The card that a list of ``kind`` shows, from the columns of ``card_texts``.
+
+    The strip has shorter teasers, and lists leave out the category or views
+    where their pages don't show them.
+    """
+    kind = F.col("kind")
+    return F.struct(
         "id",
         "title",
         "url",
         "image_url",
-        F.when(strip, F.col("short_teaser")).otherwise(F.col("teaser")).alias("teaser"),
+        F.when(kind == "featured", F.col("short_teaser")).otherwise(F.col("teaser")).alias("teaser"),
         "author_name",
         "date_label",
-        F.when(~F.col("kind").isin("category", "featured"), F.col("category_name")).alias("category_name"),
-        F.when(~F.col("kind").isin("search", "featured"), F.col("views")).alias("views"),
+        F.when(~kind.isin("category", "featured"), F.col("category_name")).alias("category_name"),
+        F.when(~kind.isin("search", "featured"), F.col("views")).alias("views"),
         "featured",
     )
-    page = (F.floor((F.col("rank") - 1) / PER_PAGE) + 1).cast("int").alias("page")
-    filled = placed.join(texts, "id").groupBy("kind", "list_key", page).agg(
-        F.sort_array(F.collect_list(F.struct("rank", card.alias("card")))).alias("ranked")
+
+
+def page_of(rank: str) -> Column:
+    return (F.floor((F.col(rank) - 1) / PER_PAGE) + 1).cast("int")
+
+
+def page_records(placed: DataFrame, lists: DataFrame, texts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The record of every page of ``lists``, or of the pages in ``only`` (kind, list_key, page).
+
+    Only ids and ranks are listed and paged; card texts are joined to them once,
+    and a page gathers ``PER_PAGE`` of them at most. An empty list has one page
+    without cards.
+    """
+    keys = ["kind", "list_key", "page"]
+    shown = placed.withColumn("page", page_of("rank"))
+    if only is not None:
+        shown = shown.join(only, keys, "left_semi")
+    filled = shown.join(texts, "id").groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("rank", card().alias("card")))).alias("ranked")
     )
     totals = placed.groupBy("kind", "list_key").agg(F.count(F.lit(1)).alias("posts"))
     posts_in = F.coalesce("posts", F.lit(0))
-    return lists.join(totals, ["kind", "list_key"], "left").join(filled, ["kind", "list_key"], "left").select(
+    records = lists.join(totals, ["kind", "list_key"], "left").join(filled, ["kind", "list_key"], "left").select(
         "kind",
         "list_key",
         F.coalesce("page", F.lit(1)).alias("page"),
@@ -113,15 +136,40 @@ def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, sea
         posts_in.alias("posts"),
         F.coalesce(F.transform("ranked", lambda r: r["card"]), F.array()).alias("cards"),
     )
+    return records if only is None else records.join(only, keys, "left_semi")
+
+
+def listing_pages(posts: DataFrame, users: DataFrame, categories: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every page of the home, category and search lists and the featured strip, with its cards.
+
+    ``searches`` holds search strings as ``q``.
+    """
+    placed = place_posts(visible_posts(posts, users, categories), searches).checkpoint()
+    return page_records(placed, all_lists(categories, searches), card_texts(posts, users, categories))
+
+
+def related_strips(posts: DataFrame) -> DataFrame:
+    """Each category's first posts, one more than a post page shows, as the post itself may be among them."""
+    place = F.row_number().over(Window.partitionBy("category_id").orderBy(*feed_order())).alias("place")
+    first = published_posts(posts).select("category_id", "id", "slug", "title", teaser("excerpt", RELATED_TEASER_WORDS).alias("teaser"), place)
+    return first.where(F.col("place") <= RELATED_COUNT + 1).groupBy("category_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "id", "slug", "title", "teaser"))).alias("strip")
+    )
 
 
-def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comments: DataFrame) -> DataFrame:
-    """One nested record per visible post with its comments and related posts.
+def post_details(
+    posts: DataFrame, users: DataFrame, categories: DataFrame, comments: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """One nested record per visible post, or per one whose ``id`` is in ``only``, with its comments and related posts.
 
     Comments are gathered per post, newest first; related posts come from one short
     list per category. A post without either gets [].
     Reading the record counts no view.
     """
+    strips = related_strips(posts)
+    if only is not None:
+        posts = posts.join(only, "id", "left_semi")
+        comments = comments.join(only.select(F.col("id").alias("post_id")), "post_id", "left_semi")
     e = enrich_posts(posts, users, categories)
     live = comments.where(F.col("active") == F.lit(True)).select(
         "post_id",
@@ -136,12 +184,6 @@ def post_details(posts: DataFrame, users: DataFrame, categories: DataFrame, comm
     comment_arrays = live.groupBy(F.col("post_id").alias("id")).agg(
         F.sort_array(F.collect_list("c"), asc=False).alias("cs")
     )
-    # Each category's first posts, one more than shown, as the post itself may be among them.
-    place = F.row_number().over(Window.partitionBy("category_id").orderBy(*feed_order())).alias("place")
-    first = published_posts(posts).select("category_id", "id", "slug", "title", teaser("excerpt", RELATED_TEASER_WORDS).alias("teaser"), place)
-    strips = first.where(F.col("place") <= RELATED_COUNT + 1).groupBy("category_id").agg(
-        F.array_sort(F.collect_list(F.struct("place", "id", "slug", "title", "teaser"))).alias("strip")
-    )
     counts = comment_counts(posts, comments).withColumnRenamed("active_comments", "comment_count")
     out = e.join(comment_arrays, "id", "left").join(strips, "category_id", "left").join(counts, "id", "left")
     return out.select(

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import changes, differences, edits, forms, merging, suggestions, traffic, versions
+from quire.operators import changes, differences, edits, forms, merging, pages, stale, suggestions, traffic, versions
 from quire.operators.lookups import key_matches
-from quire.operators.posts import distinct_posts, published_posts
+from quire.operators.posts import distinct_posts, published_posts, visible_posts
 from quire.operators.validation import validate_submissions
 from quire.plans.common import NOW, PURGE_CATEGORIES, PURGE_USERS, ids, output_dir, site
 from quire.sources.snapshots import write_snapshot
@@ -218,6 +218,49 @@ def publish_site_update(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
+def stale_pages(spark: SparkSession, root: str, days: int = 7, out: str | None = None) -> DataFrame:
+    """Every page that the edits and moderation of the last ``days`` UTC days changed, and its new record.
+
+    The days end with the latest entry of either log. Returns ``kind``,
+    ``list_key``, ``page`` and ``change``; a post's own page has kind 'post' and its
+    slug as key. New records go to ``listing_pages`` and ``post_pages`` (one row per
+    post, as posts may share a page), pages to take down to ``removed``.
+    """
+    s = site(spark, root)
+    out = out or output_dir(spark, "stale_pages")
+    logs = s.post_edits.select("ts").unionByName(s.moderation_actions.select("ts"))
+    first_day = logs.agg(F.date_sub(F.to_date(F.max("ts")), days - 1)).first()[0]
+    recent = F.coalesce(F.to_date("ts") >= F.lit(first_day), F.lit(False))
+
+    new_ids = changes.with_new_ids(edits.new_post_edits(s.post_edits).select("seq").distinct(), s.posts, "seq").checkpoint()
+    searches = s.categories.select(F.col("name").alias("q"))
+    states, placed = {}, {}
+    for name, part in (("before", ~recent), ("after", F.lit(True))):
+        edits.replay_post_edits(s.posts, s.post_edits.where(part), new_ids)[0].write.parquet(f"{out}/{name}/posts.parquet")
+        changes.apply_moderation(s.comments, s.moderation_actions.where(part)).write.parquet(f"{out}/{name}/comments.parquet")
+        states[name] = {t: read_table(spark, f"{out}/{name}", t) for t in ("posts", "comments")}
+        shown = visible_posts(states[name]["posts"], s.users, s.categories)
+        placed[name] = pages.place_posts(shown, searches).checkpoint()
+
+    edited = s.post_edits.where(recent).select(F.col("post_id").alias("id"))
+    moderated = s.moderation_actions.where(recent).select(F.col("comment_id").alias("id"))
+    touched = edited.unionByName(s.comments.join(moderated, "id", "left_semi").select(F.col("post_id").alias("id"))).distinct()
+    cards = stale.changed_cards(states["before"]["posts"], states["after"]["posts"], s.users, s.categories, edited)
+    lists = pages.all_lists(s.categories, searches).checkpoint()
+    stale.compare_post_pages(states["before"], states["after"], s.users, s.categories, touched).write.parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    stale.stale_lists(placed["before"], placed["after"], lists, cards).unionByName(stale.stale_post_pages(compared)).write.parquet(f"{out}/stale")
+
+    found = spark.read.parquet(f"{out}/stale")
+    found.where("change = 'removed'").write.parquet(f"{out}/removed")
+    rebuild = found.where("change != 'removed'")
+    texts = pages.card_texts(states["after"]["posts"], s.users, s.categories)
+    pages.page_records(placed["after"], lists, texts, only=rebuild.where("kind != 'post'")).write.parquet(f"{out}/listing_pages")
+    own = rebuild.where("kind = 'post'").select(F.col("list_key").alias("slug"))
+    compared.where("new IS NOT NULL").join(own, "slug", "left_semi").select("slug", "new.*").write.parquet(f"{out}/post_pages")
+    return found
+
+
 def save_forms(s: Site, submitted: dict[str, DataFrame], out: str | None = None) -> DataFrame:
     """Save back-office forms, given by table, and publish the tables they change as one snapshot.
 
