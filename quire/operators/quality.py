@@ -54,18 +54,21 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
         if t in rules:
             reason = F.concat(F.lit("field:"), F.col("field"), F.lit(":"), F.col("rule"))
             found.append(field_violations(rows, t).select("id", reason.alias("reason")))
-        # What makes a row a bad one, by the column that it is known by.
-        bad = [("id", _union(found).groupBy("id").agg(F.collect_set("reason").alias("__why")).checkpoint())] if found else []
-        bad += [(k, _shared_values(rows, k).withColumn("__why", F.array(F.lit(f"unique:{k}"))).checkpoint()) for k in UNIQUE_KEYS.get(t, [])]
+        # Reasons by the column that they hang on and its value, all of a table in one pass.
+        keys = list(dict.fromkeys(["id", *UNIQUE_KEYS.get(t, [])]))
+        by = lambda df, k: df.select(F.lit(k).alias("__by"), F.col(k).cast("string").alias("__value"), "reason")
+        reasons = [by(df, "id") for df in found]
+        reasons += [by(_shared_values(rows, k).withColumn("reason", F.lit(f"unique:{k}")), k) for k in UNIQUE_KEYS.get(t, [])]
+        why = _union(reasons).groupBy("__by", "__value").agg(F.collect_set("reason").alias("__why")).checkpoint()
+        bad = {k: why.where(F.col("__by") == k).select(F.col("__value").cast(rows.schema[k].dataType).alias(k), F.col("__why").alias(f"__why_{k}")) for k in keys}
 
         kept[t] = rows.distinct()
-        for key, why in bad:
-            kept[t] = kept[t].join(why, key, "left_anti")
-        held = _union([rows.join(why, key, "left_semi") for key, why in bad]).distinct() if bad else rows.limit(0)
-        reasons = [F.array().cast("array<string>")]
-        for n, (key, why) in enumerate(bad):
-            why = why.select(F.col(key).alias(f"__key_{n}"), F.col("__why").alias(f"__why_{n}"))
-            held = held.join(why, F.col(key) == F.col(f"__key_{n}"), "left")
-            reasons.append(F.coalesce(f"__why_{n}", reasons[0]))
-        quarantined.append(held.select(F.lit(t).alias("table_name"), "id", F.array_sort(F.array_distinct(F.concat(*reasons))).alias("reasons")))
+        for k in keys:
+            kept[t] = kept[t].join(bad[k], k, "left_anti")
+        held = _union([rows.join(bad[k], k, "left_semi") for k in keys]).distinct()
+        for k in keys:
+            held = held.join(bad[k], k, "left")
+        none = F.array().cast("array<string>")
+        all_reasons = F.concat(*[F.coalesce(f"__why_{k}", none) for k in keys])
+        quarantined.append(held.select(F.lit(t).alias("table_name"), "id", F.array_sort(F.array_distinct(all_reasons)).alias("reasons")))
     return kept, _union(quarantined)
