@@ -9,6 +9,8 @@ from quire.operators.changes import apply_moderation
 from quire.operators.spread import join_spread
 
 WORD_RE = r"[\p{L}\p{Nd}]+"
+# A word is common if it is at least this part of all words.
+COMMON = 20_000
 
 
 def word_set(c: Column | str) -> Column:
@@ -16,19 +18,24 @@ def word_set(c: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.transform(F.regexp_extract_all(c, F.lit(WORD_RE), F.lit(0)), F.lower)))
 
 
-def _with_rare_words(sets: DataFrame) -> DataFrame:
-    """Add ``rare``: the rarest words of each set, so many that two alike sets have one of them in common.
+def filed(sets: DataFrame) -> DataFrame:
+    """Each set under runs of three neighbouring words, rarest words first, so many that two alike sets share a run.
 
-    Alike sets share four fifths of the larger one, so at most a fifth of a
-    set's words is missing from the other; one word more can't all be missing.
+    Of all words that two alike sets have, few are in one set only. If up to some
+    place no three neighbours are shared, every third word there is such a word,
+    which can't go on beyond three fifths of either set. Hashes stand for the runs.
     """
-    spelled = sets.select("key", F.explode("words").alias("word"))
+    spelled = sets.select("set", "open", "decided", F.explode("words").alias("word"))
     known = spelled.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    by_rarity = F.array_sort(F.collect_list(F.struct("n", "word")))
-    ranked = join_spread(spelled, known, ["word"], F.col("key")).groupBy("key").agg(by_rarity.alias("ranked"))
+    # Any order will do if it is the same for all sets, so only common words, which are few, need their count.
+    least = (sets.agg(F.sum(F.size("words"))).first()[0] or 0) / COMMON
+    ranked = spelled.join(F.broadcast(known.where(F.col("n") >= least)), "word", "left").groupBy("set", "open", "decided").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))["word"].alias("ranked")
+    )
     size = F.size("ranked")
-    rare = F.slice("ranked.word", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
-    return sets.join(ranked.select("key", rare.alias("rare")), "key")
+    padded = F.concat("ranked", F.array(F.lit(""), F.lit("")))
+    neighbours = F.arrays_zip(*[F.slice(padded, first, F.floor(size * 3 / 5).cast("int") + 1).alias(f"w{first}") for first in (1, 2, 3)])
+    return ranked.select("set", "open", "decided", size.alias("size"), F.transform(neighbours, lambda run: F.xxhash64(run)).alias("runs"))
 
 
 def moderation_suggestions(comments: DataFrame, actions: DataFrame) -> DataFrame:
@@ -45,17 +52,18 @@ def moderation_suggestions(comments: DataFrame, actions: DataFrame) -> DataFrame
         F.count_if(~F.col("decided")).alias("open"),
         F.count_if(F.col("decided") & F.col("active")).alias("approved"),
         F.count_if(F.col("decided") & ~F.col("active")).alias("rejected"),
-    )
-    sets = _with_rare_words(sets.checkpoint()).checkpoint()
-    a = sets.where("open > 0").select("key", "words", "rare", F.explode("rare").alias("word")).alias("a")
-    b = sets.where("decided > 0").select("words", "rare", "approved", "rejected", F.explode("rare").alias("word")).alias("b")
-    n, m = F.size("a.words"), F.size("b.words")
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    # A pair may meet under several words; it counts under the first.
-    first = F.array_intersect("a.rare", "b.rare")[0] == F.col("a.word")
+    ).withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    found = filed(sets.select("set", F.col("open") > 0, F.col("decided") > 0, "words").toDF("set", "open", "decided", "words")).checkpoint()
+    side = lambda kind, name: found.where(kind).select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.explode("runs").alias("run"))
+    n, m = F.col("a_size"), F.col("b_size")
     near = (n * 5 >= m * 4) & (m * 5 >= n * 4)
-    alike = a.join(b, (F.col("a.word") == F.col("b.word")) & near & first & (shared * 5 >= (n + m - shared) * 4))
-    votes = alike.groupBy("a.key").agg(F.sum("approved").alias("approved"), F.sum("rejected").alias("rejected"))
+    # A pair may meet under several runs; it counts once.
+    met = side("open", "a").join(side("decided", "b"), "run").where(near).select("a", "b", "a_size", "b_size").distinct()
+    a = sets.select(F.col("set").alias("a"), "key", F.col("words").alias("a_words"))
+    b = sets.where("decided > 0").select(F.col("set").alias("b"), F.col("words").alias("b_words"), "approved", "rejected")
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    alike = met.join(b, "b").join(a, "a").where(shared * 5 >= (n + m - shared) * 4)
+    votes = alike.groupBy("key").agg(F.sum("approved").alias("approved"), F.sum("rejected").alias("rejected"))
     lead = F.col("approved") - F.col("rejected")
     return join_spread(judged.where(~F.col("decided")).select("id", "key"), votes, ["key"], F.col("id"), "inner").select(
         "id", "approved", "rejected", F.when(lead > 0, "approve").when(lead < 0, "reject").alias("suggestion")

@@ -2,7 +2,7 @@
 
 import random
 
-from quire.operators.suggestions import moderation_suggestions
+from quire.operators.suggestions import filed, moderation_suggestions
 
 
 def test_suggestions_match_a_comparison_of_all_pairs(spark):
@@ -25,3 +25,10 @@ def test_suggestions_match_a_comparison_of_all_pairs(spark):
             yes, no = votes.count(True), votes.count(False)
             want.add((i, yes, no, "approve" if yes > no else "reject" if yes < no else None))
     assert want and len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_one_common_word_brings_no_sets_together(spark):
+    texts = [f"rare {' '.join(f'w{i}x{k}' for k in range(9))}" for i in range(40)] + ["rare " + " ".join(f"w0x{k}" for k in range(8))]
+    sets = spark.createDataFrame([(i, True, True, t.split()) for i, t in enumerate(texts)], "set long, open boolean, decided boolean, words array<string>")
+    runs = {r["set"]: set(r["runs"]) for r in filed(sets).collect()}
+    assert {(i, j) for i in runs for j in runs if i < j and runs[i] & runs[j]} == {(0, 40)}
