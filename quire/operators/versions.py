@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.posts import PUBLISHED, distinct_posts
-from quire.operators.ranking import carry_forward, fold_before
+from quire.operators.ranking import carry_forward, enough_partitions, fold_before
 from quire.operators.traffic import distinct_events, weight
 
 
@@ -51,17 +51,18 @@ def version_traffic(versions: DataFrame, view_events: DataFrame) -> DataFrame:
     marks = versions.where("__live").select("post_id", "seq", "slug", F.explode(F.array_compact(ends)).alias("m")).select(
         "post_id", "seq", "slug", "m.*"
     )
+    n = enough_partitions(view_events)
     per_moment = (
-        distinct_events(view_events)
+        distinct_events(view_events.repartition(n, "event_id"))
         .where(F.col("ts").isNotNull())
-        .join(marks.select("slug").distinct(), "slug", "left_semi")
+        .repartition(n, "slug", "ts")
         .groupBy("slug", F.col("ts").alias("at"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum(weight()).alias("hits"))
     )
     # At the same moment a mark (which has a sign) comes before the events, so these count for what starts there.
     line = marks.unionByName(per_moment, allowMissingColumns=True)
     order = [F.col("at").asc_nulls_last(), F.col("sign").isNull()]
-    counted = fold_before(line, ["slug"], order, ["events", "hits"], "sum").where(F.col("sign").isNotNull())
+    counted = fold_before(line, ["slug"], order, ["events", "hits"], "sum", partitions=n).where(F.col("sign").isNotNull())
     drawn = counted.groupBy("post_id", "seq").agg(
         *[F.sum(F.col("sign") * F.coalesce(f"{c}_before", F.lit(0))).alias(c) for c in ("events", "hits")]
     )

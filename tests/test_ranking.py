@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from quire.operators import ranking
 from quire.operators.ranking import carry_forward, position_in_order
 
 
@@ -45,3 +46,12 @@ def test_carry_forward_matches_a_row_by_row_scan(spark):
                 last = r[3]
     assert got == want
     assert out.count() == len(rows)
+
+
+def test_large_folds_use_more_partitions_than_the_session(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_AT_ONCE", 100)
+    rows = spark.range(4000).select(F.lit(1).alias("g"), "id", F.lit(1).alias("v"))
+    n = ranking.enough_partitions(rows)
+    found = ranking.fold_before(rows, ["g"], [F.col("id")], ["v"], "sum", partitions=n)
+    assert n == 41 and found.where("coalesce(v_before, 0) != id").count() == 0
+    assert found.select(F.spark_partition_id()).distinct().count() > 8
