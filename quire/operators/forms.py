@@ -39,13 +39,14 @@ def judge_forms(table: str, forms: DataFrame, stored: dict[str, DataFrame]) -> D
     breaches = [F.when(breach, F.lit(f"field:{field}:{rule}")) for field, rule, breach in field_rules()[table]]
     judged = forms.withColumn("__invalid", F.array_compact(F.array(*breaches)))
     named = [(column, parent) for child, column, parent in PARENT_LINKS if child == table] + [("id", table)]
+    keys = [key for key in UNIQUE_KEYS[table] if key != "id"]
+    spread, stored_taken = F.col("form_id"), []
     for column, parent in named:
-        there = stored[parent].select(F.col("id").alias(column), F.lit(True).alias("__there")).distinct()
+        # Many forms may name one row, and all that add a row name none.
+        there = stored[parent].where(F.col("id").isNotNull()).select(F.col("id").alias(column), F.lit(True).alias("__there")).distinct()
         absent = F.col("__there").isNull() & (F.lit(column != "id") | F.col("id").isNotNull())
         missing = F.when(absent, F.array(F.lit(f"missing:{column}"))).otherwise(F.array())
-        judged = judged.join(there, column, "left").withColumn("__invalid", F.concat("__invalid", missing)).drop("__there")
-    keys = [key for key in UNIQUE_KEYS[table] if key != "id"]
-    spread, stored_taken = F.col("form_id"), []
+        judged = join_spread(judged, there, [column], spread).withColumn("__invalid", F.concat("__invalid", missing)).drop("__there")
     for key in keys:
         holders = stored[table].where(F.col(key).isNotNull()).groupBy(key).agg(F.min("id").alias(f"__first_{key}"), F.max("id").alias(f"__last_{key}"))
         judged = join_spread(judged, holders, [key], spread)

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators import changes, forms, merging
+from quire.operators.forms import judge_forms
 from quire.plans import job
 from quire.sources.tables import SCHEMAS
 
@@ -164,3 +167,22 @@ def test_listing_pages_agree_with_parts(spark, data_dir):
                 if name[0] != "featured":
                     assert c.teaser == full.teaser
     assert not pages
+
+
+def test_new_rows_are_not_judged_in_one_task(spark):
+    comment = "id long, post_id long, name string, email string, content string, created_at timestamp, active boolean"
+    stored = {"posts": spark.createDataFrame([(1,), (None,)], "id long"), "comments": spark.createDataFrame([], comment)}
+    new = spark.range(1, 2001).selectExpr(
+        "id AS form_id", "CAST(NULL AS long) AS id", "IF(id = 7, NULL, 1L) AS post_id", "'A' AS name", "'a@example.com' AS email", "'Hi' AS content", "now() AS created_at", "true AS active"
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        judged = judge_forms("comments", new, stored).select("form_id", "outcome", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.form_id for r in judged if r.outcome != "added"] == [7] and len(judged) == 2000
+    assert max(Counter(r.task for r in judged).values()) < 1000
