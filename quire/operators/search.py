@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import shlex
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from quire.session import ship_package
 _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
 # Size of the table that tells which runs of characters any search string has.
 SLOT_BITS = 20
+# Texts whose runs a Python worker holds at the same time.
+TEXTS_AT_ONCE = 200
 # All Unicode white space; none lies beyond the ideographic space.
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
@@ -129,6 +133,19 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def file_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``run`` for each run of the texts (``id``, ``t``, ``c``) whose slot is ``wanted``, a few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            rows = batch.slice(start, TEXTS_AT_ONCE)
+            found = []
+            for t, c in zip(rows["t"].to_pylist(), rows["c"].to_pylist()):
+                codes = np.union1d(all_runs(t), all_runs(c))
+                found.append(codes[wanted[_slots(codes)]])
+            places = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(places)), pa.array(np.concatenate(found))], ["id", "run"])
+
+
 def _candidates(texts: DataFrame, qs: DataFrame) -> DataFrame:
     """Pairs of ``q`` and ``id`` of the texts (``id``, ``t``, ``c``) in which the rarest run of ``q`` occurs."""
     ship_package(texts.sparkSession)
@@ -146,15 +163,9 @@ def _candidates(texts: DataFrame, qs: DataFrame) -> DataFrame:
     wanted[[r["slot"] for r in asked.select(F.explode(slots("runs")).alias("slot")).distinct().collect()]] = True
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
-    @F.pandas_udf("array<long>")
-    def of_text(title: pd.Series, content: pd.Series) -> pd.Series:
-        def found(t: str, c: str) -> np.ndarray:
-            codes = np.union1d(all_runs(t), all_runs(c))
-            return codes[shared.value[_slots(codes)]]
-
-        return pd.Series([found(t, c) for t, c in zip(title, content)])
-
-    filed = texts.select("id", F.explode(of_text(blank_to_empty("t"), blank_to_empty("c"))).alias("run")).checkpoint()
+    filed = texts.select(F.col("id").cast("long"), blank_to_empty("t").alias("t"), blank_to_empty("c").alias("c")).mapInArrow(
+        lambda batches: file_texts(batches, shared.value), "id long, run long"
+    ).checkpoint()
     counts = filed.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     rarest = (
         asked.select("q", F.size("runs").alias("size"), F.explode("runs").alias("run"))

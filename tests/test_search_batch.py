@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
-from quire.operators.search import search_batch
+import numpy as np
+import pyarrow as pa
+
+from quire.operators.search import SLOT_BITS, TEXTS_AT_ONCE, file_texts, runs, search_batch
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -18,3 +21,11 @@ def test_every_string_finds_its_posts(spark):
     fold = lambda t: (t or "").replace("A", "a").replace("B", "b")
     wanted = {(q, i) for q in strings if q for i, _, _, t, c in posts if fold(q) in fold(t) or fold(q) in fold(c)}
     assert {(r.q, r.post_id) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_runs_are_handed_on_a_few_texts_at_a_time():
+    n = TEXTS_AT_ONCE * 2 + 1
+    texts = pa.RecordBatch.from_pydict({"id": list(range(n)), "t": ["ab"] * n, "c": [""] * n})
+    found = list(file_texts(iter([texts]), np.ones(1 << SLOT_BITS, bool)))
+    assert [len(set(x["id"].to_pylist())) for x in found] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert set(runs("ab").tolist()) <= set(found[2]["run"].to_pylist())
