@@ -1,17 +1,18 @@
 """Image jobs over the media table: decode check, thumbnail plan and resizing.
 
-Only the decode runs in Python (Arrow-batched); sizes and statuses are column
-expressions, and files are decoded once however many owners share them.
+Only the decode runs in Python, one file after the other, so that a worker never
+holds the pixels of many; sizes and statuses are column expressions, and files are
+decoded once however many owners share them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from quire.functions.png import box_resize, decode_pixels, read_png
 from quire.operators.posts import distinct_posts
@@ -22,21 +23,17 @@ AVATAR_BOX = (300, 300)
 # Path prefixes of the two media folders.
 POST_DIR, AVATAR_DIR = "blog_images/", "avatars/"
 
-_INFO = StructType(
-    [StructField("readable", BooleanType()), StructField("width", IntegerType()), StructField("height", IntegerType())]
-)
-
 
-@pandas_udf(_INFO)
-def png_info(content: pd.Series) -> pd.DataFrame:
+def png_info(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Readability and decoded size of each file (null size when unreadable)."""
-    ok, ws, hs = [], [], []
-    for blob in content:
-        png = read_png(None if blob is None else bytes(blob))
-        ok.append(png is not None)
-        ws.append(png.width if png else None)
-        hs.append(png.height if png else None)
-    return pd.DataFrame({"readable": ok, "width": pd.array(ws, dtype="Int32"), "height": pd.array(hs, dtype="Int32")})
+    for batch in batches:
+        ok, sizes = [], []
+        for blob in batch["content"]:
+            png = read_png(blob.as_py())
+            ok.append(png is not None)
+            sizes.append((png.width, png.height) if png else (None, None))
+        sides = [pa.array([size[side] for size in sizes], pa.int32()) for side in (0, 1)]
+        yield pa.RecordBatch.from_arrays([batch["path"], pa.array(ok, pa.bool_()), *sides], ["path", "readable", "width", "height"])
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
@@ -52,7 +49,7 @@ def spread(df: DataFrame, key: str = "path") -> DataFrame:
 def decoded(media_files: DataFrame) -> DataFrame:
     """path, readable, width, height for every media file (decoded once per path)."""
     files = spread(media_files.select("path", "content"))
-    return files.select("path", png_info("content").alias("i")).select("path", "i.*")
+    return files.mapInArrow(png_info, "path string, readable boolean, width int, height int")
 
 
 def _closer(lo: Column, hi: Column, err_lo: Column, err_hi: Column) -> Column:
@@ -123,24 +120,22 @@ def process_media(posts: DataFrame, profiles: DataFrame, media_files: DataFrame)
     )
 
 
-_PIXELS = StructType([StructField("channels", IntegerType()), StructField("pixels", BinaryType())])
+def resized_pixels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``content`` by ``channels`` and ``pixels``: decoded, box-averaged down to the new size, as raw interleaved bytes.
 
-
-@pandas_udf(_PIXELS)
-def resized_pixels(content: pd.Series, new_w: pd.Series, new_h: pd.Series) -> pd.DataFrame:
-    """Decode, box-average down to the target size and return raw interleaved bytes."""
-    chans, blobs = [], []
-    for blob, nw, nh in zip(content, new_w, new_h):
-        png = read_png(bytes(blob)) if blob is not None else None
-        img = decode_pixels(png) if png is not None else None
-        if img is None:
-            chans.append(None)
-            blobs.append(None)
-            continue
-        small = box_resize(img, int(nw), int(nh))
-        chans.append(small.shape[2])
-        blobs.append(np.ascontiguousarray(small).tobytes())
-    return pd.DataFrame({"channels": pd.array(chans, dtype="Int32"), "pixels": blobs})
+    Pixels take far more room than their file, so each image is handed on by itself.
+    """
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            png = read_png(row["content"][0].as_py())
+            img = decode_pixels(png) if png is not None else None
+            small = None if img is None else box_resize(img, row["new_width"][0].as_py(), row["new_height"][0].as_py())
+            channels, pixels = (None, None) if small is None else (small.shape[2], np.ascontiguousarray(small).tobytes())
+            kept = [name for name in batch.schema.names if name != "content"]
+            yield pa.RecordBatch.from_arrays(
+                [*[row[name] for name in kept], pa.array([channels], pa.int32()), pa.array([pixels], pa.binary())], [*kept, "channels", "pixels"]
+            )
 
 
 def resize_images(
@@ -160,11 +155,9 @@ def resize_images(
         .distinct()
     )
     files = spread(plans.join(media_files.select("path", "content"), "path"))
-    px = files.select(
-        "path", "width", "height", "new_width", "new_height",
-        resized_pixels("content", "new_width", "new_height").alias("r"),
+    return files.select("path", "width", "height", "new_width", "new_height", "content").mapInArrow(
+        resized_pixels, "path string, width int, height int, new_width int, new_height int, channels int, pixels binary"
     )
-    return px.select("path", "width", "height", "new_width", "new_height", "r.channels", "r.pixels")
 
 
 def unused_media_files(media_files: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:

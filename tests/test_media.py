@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quire.functions import png
@@ -73,3 +74,11 @@ def test_resize_flat_colour(spark):
     blob, _ = make_png(900, 40, 2, 1, flat)
     small = png.box_resize(png.decode_pixels(png.read_png(blob)), 300, 13)
     assert small.shape == (13, 300, 3) and int(small.min()) == 77 and int(small.max()) == 77
+
+
+def test_images_are_resized_one_at_a_time():
+    files = [make_png(6, 4)[0], b"no image", None]
+    rows = {"path": ["a", "b", "c"], "new_width": [3, 3, 3], "new_height": [2, 2, 2], "content": files}
+    found = list(media.resized_pixels(iter([pa.RecordBatch.from_pydict(rows)])))
+    assert [x.num_rows for x in found] == [1, 1, 1]
+    assert [(x["path"][0].as_py(), x["channels"][0].as_py(), len(x["pixels"][0].as_py() or b"")) for x in found] == [("a", 3, 18), ("b", None, 0), ("c", None, 0)]
