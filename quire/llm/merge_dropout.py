@@ -7,22 +7,22 @@ the number of its copy and the word's position decides what is skipped: every
 occurrence of a word has its own draw, yet the same seed gives the same pieces on
 every run, executor and retry. Decoding always gives back the text.
 
-Which merges come up depends only on the word and on those skipped before. So a
-draw is a list of skipped merges by number, and what a word and such a list lead to
-is remembered.
+A draw is a list of skipped merges by number. All words of a few documents are cut
+side by side, one merge of each at a time, as columns of an array. Only long ones,
+such as lines of a script without spaces, have an agenda of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import repeat
 from math import inf, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -34,22 +34,81 @@ from quire.session import ship_package
 SPACE = "▁"
 # Stands for a space mark that the text itself contains: half a surrogate pair, which no piece can hold.
 LITERAL = "\ud800"
-# Remembered cuts per Python worker, half of them without skips.
-MEMORY = 600_000
-# Cuts with skips are remembered for units up to this length; longer ones seldom meet the same skips again.
-SHORT = 16
-# A line break, or a word with the spaces before it: no piece reaches over their edges.
-_UNIT = re.compile(r"\n| *[^ \n]+| +")
+# Cuts of long units without skips that a Python worker remembers.
+MEMORY = 300_000
+# Units up to this length are cut side by side, so many at a time.
+SHORT, SIDE_BY_SIDE = 16, 4096
+# Characters of the documents that are encoded together; a longer document is encoded alone.
+CHARS_AT_ONCE = 1_000_000
+# More than the rows of an array of units, and the place in the agenda of a pair that makes no piece.
+ROWS, NEVER = 32, 1 << 30
 
 
-def _draws(key: int, n: int) -> np.ndarray:
-    """``n`` random 64-bit numbers that ``key`` fixes (SplitMix64)."""
-    x = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+def _draws(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Random 64-bit numbers, each fixed by a key and a number from 1 on (SplitMix64)."""
+    x = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + keys
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
+def _next_draws(draws: np.ndarray) -> np.ndarray:
+    """XXH64 of the empty string, seeded with each draw."""
+    x = draws + np.uint64(0x27D4EB2F165667C5)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
+    return x ^ (x >> np.uint64(32))
+
+
+class Merges:
+    """Numbers for pieces and characters, and which two of them join to which piece.
+
+    Number 0 stands for a character that no piece has, or for none at all.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]):
+        alone = {c for p in pieces for c in p}.difference(pieces)
+        number = {p: i for i, p in enumerate([*pieces, *sorted(alone)], 1)}
+        self.ids = np.array([-1, *(i for _, i in pieces.values()), *[-1] * len(alone)], np.int32)
+        costs = np.array([cost for cost, _ in pieces.values()])
+        self.order = np.full(len(number) + 1, NEVER // ROWS, np.int64)
+        self.order[1 : len(pieces) + 1] = np.unique(costs, return_inverse=True)[1]
+        self.of_char = np.zeros(0x110000, np.int32)
+        for p, i in number.items():
+            if len(p) == 1 and p != SPACE:
+                self.of_char[ord(p)] = i
+        self.of_char[ord(" ")] = number.get(SPACE, 0)
+
+        joined = {
+            number[p[:k]] << 32 | number[p[k:]]: number[p]
+            for p in pieces for k in range(1, len(p)) if p[:k] in number and p[k:] in number
+        }
+        # A hash table with open addressing, at most an eighth full; free slots hold 0.
+        bits = (8 * len(joined) + 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.pairs, self.made = np.zeros((1 << bits) + len(joined), np.int64), np.zeros((1 << bits) + len(joined), np.int64)
+        keys = np.array(list(joined), np.int64)
+        for slot, pair, made in zip(self._slots(keys).tolist(), joined, joined.values()):
+            while self.pairs[slot]:
+                slot += 1
+            self.pairs[slot], self.made[slot] = pair, made
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of the piece that each two make, or 0."""
+        pairs = left << 32 | right
+        slots = self._slots(pairs)
+        found = self.pairs[slots]
+        astray = np.flatnonzero((found != pairs) & (found != 0))
+        while len(astray):
+            slots[astray] += 1
+            found = self.pairs[slots[astray]]
+            astray = astray[(found != pairs[astray]) & (found != 0)]
+        return self.made[slots]
+
+
 class Codec:
     """Encoder and decoder for a BPE SentencePiece model with byte fallback."""
 
@@ -69,8 +128,8 @@ class Codec:
             else:
                 self.pieces[piece] = (-sp.get_score(i), i)
                 self.raw.append(piece.replace(SPACE, " ").encode())
-        self.whole = Memo(lambda unit: self._cut(unit, repeat(-1)), MEMORY // 2)
-        self.skipped = Memo(lambda way: self._cut(way[0], chain(way[1:], repeat(-1))), MEMORY // 2)
+        self.merges, self.byte_ids = Merges(self.pieces), np.array(self.bytes, "<i4")
+        self.whole = Memo(lambda unit: self._cut(unit, repeat(-1)), MEMORY)
 
     def _cut(self, unit: str, skips: Iterator[int]) -> tuple[int, bytes]:
         """How many merges come up in one unit, and its ids as little-endian 32-bit integers.
@@ -115,38 +174,130 @@ class Codec:
             yield at
             draw = xxhash.xxh64_intdigest(b"", draw)
 
-    def _drop(self, unit: str, draw: int) -> bytes:
-        """Ids of one unit under the skips of ``draw``."""
-        if len(unit) > SHORT:
-            return self._cut(unit, self._skips(draw))[1]
-        way, (met, ids) = (unit,), self.whole[unit]
-        for skip in self._skips(draw):
-            if skip >= met:
-                return ids
-            way += (skip,)
-            met, ids = self.skipped[way]
+    def _gaps(self, draws: np.ndarray) -> np.ndarray:
+        """How many merges are kept before the next one that is skipped."""
+        if not self.kept:
+            return np.full(len(draws), NEVER)
+        return np.minimum(np.log((draws + 0.5) / 2**64) / self.kept, NEVER).astype(np.int64)
 
-    def encode(self, text: str, document: int = 0) -> np.ndarray:
-        """Ids of a text. An empty text has none; others start with a space, as the models expect.
+    def _cut_columns(self, parts: np.ndarray, draws: np.ndarray) -> None:
+        """Cut many units at once, in place.
+
+        Each column of ``parts`` has the numbers of a unit's characters between two
+        zeros. Afterwards a piece stands where its first character was, and -1 for the others.
+        """
+        rows, n = parts.shape
+        parts, order, join = parts.reshape(-1), self.merges.order, self.merges.join
+        after, before = np.arange(n, (rows + 1) * n), np.arange(-n, (rows - 1) * n)
+        made = np.zeros(rows * n, np.int64)
+        made[:-n] = join(parts[:-n], parts[n:])
+        agenda = order[made] * ROWS + np.repeat(np.arange(rows), n)
+        skip, met = self._gaps(draws), 0
+        while True:
+            first = agenda.reshape(rows, n).min(axis=0)
+            unit = np.flatnonzero(first < NEVER)
+            if not len(unit):
+                return
+            i = first[unit] % ROWS * n + unit
+            skipped = skip[unit] == met
+            met += 1
+            if skipped.any():
+                agenda[i[skipped]] = NEVER
+                at = unit[skipped]
+                draws[at] = _next_draws(draws[at])
+                skip[at] += 1 + self._gaps(draws[at])
+                i = i[~skipped]
+            j, h = after[i], before[i]
+            k = after[j]
+            parts[i] = piece = made[i]
+            parts[j], agenda[j] = -1, NEVER
+            after[i], before[k] = k, i
+            made[i], made[h] = join(piece, parts[k]), join(parts[h], piece)
+            agenda[i], agenda[h] = order[made[i]] * ROWS + i // n, order[made[h]] * ROWS + h // n
 
-        ``document`` is a 64-bit number that, with the seed, fixes the draws of all words.
+    def encode_all(self, texts: list[str], documents: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has.
+
+        An empty text has none; others start with a space, as the models expect.
+        ``documents`` are 64-bit numbers that, with the seed, fix the draws of all words.
         """
-        if not text:
-            return np.zeros(0, "<i4")
-        units = _UNIT.findall(" " + text)
-        met, ids = zip(*map(self.whole.__getitem__, units))
-        if self.kept:
-            draws = _draws(xxhash.xxh64_intdigest(document.to_bytes(8, "little", signed=True), self.seed), len(units))
-            first = np.log((draws + 0.5) / 2**64) / self.kept
-            at, ids = np.flatnonzero(first < np.array(met)), list(ids)
-            for i, draw in zip(at.tolist(), draws[at].tolist()):
-                ids[i] = self._drop(units[i], draw)
-        return np.frombuffer(b"".join(ids), "<i4")
+        spaced = [" " + t if t else "" for t in texts]
+        ends = np.cumsum([len(t) for t in spaced])
+        joined = "".join(spaced)
+        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        if not len(chars):
+            return np.zeros(0, "<i4"), np.zeros(len(texts), np.int32)
+
+        # A unit is a line break, or a word with the spaces before it: no piece reaches over their edges.
+        space, line = chars == 32, chars == 10
+        opens = line | space
+        opens[1:] &= ~(space[1:] & space[:-1])
+        opens[1:] |= line[:-1]
+        opens[(ends - [len(t) for t in spaced])[[t != "" for t in texts]]] = True
+        starts = np.flatnonzero(opens)
+        sizes = np.diff(starts, append=len(chars))
+        keys = np.array([xxhash.xxh64_intdigest(d.to_bytes(8, "little", signed=True), self.seed) for d in documents], np.uint64)
+        units_before = np.searchsorted(starts, ends)
+        per_text = np.diff(units_before, prepend=0)
+        numbers = np.arange(1, len(starts) + 1) - np.repeat(units_before - per_text, per_text)
+        draws = _draws(np.repeat(keys, per_text), numbers)
+
+        parts = self.merges.of_char[chars]
+        short = np.flatnonzero(sizes <= SHORT)
+        short = short[np.argsort(sizes[short], kind="stable")]
+        for k in range(0, len(short), SIDE_BY_SIDE):
+            some = short[k : k + SIDE_BY_SIDE]
+            row = np.arange(sizes[some[-1]])[:, None]
+            inside = row < sizes[some]
+            places = (starts[some] + row)[inside]
+            columns = np.zeros((len(row) + 2, len(some)), np.int64)
+            columns[1:-1][inside] = parts[places]
+            self._cut_columns(columns, draws[some])
+            parts[places] = columns[1:-1][inside]
+
+        # How many ids stand for each character: one for a piece, and one per byte where there is no piece.
+        ids = np.where(parts < 0, -1, self.merges.ids[parts])
+        spelled = (parts >= 0) & (ids < 0)
+        counts = (ids >= 0).astype(np.int64)
+        long = {}
+        for u in np.flatnonzero(sizes > SHORT).tolist():
+            start, end = int(starts[u]), int(starts[u] + sizes[u])
+            unit = joined[start:end]
+            met, long[start] = self.whole[unit]
+            if self._gaps(draws[u : u + 1])[0] < met:
+                long[start] = self._cut(unit, self._skips(int(draws[u])))[1]
+            ids[start:end], spelled[start:end], counts[start:end] = -1, False, 0
+            counts[start] = len(long[start]) // 4
+        code = chars[spelled]
+        counts[spelled] = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+
+        upto = np.cumsum(counts)
+        out = np.repeat(ids, counts)
+        out[np.repeat(spelled, counts)] = self.byte_ids[np.frombuffer(code.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        for start, found in long.items():
+            out[upto[start] - len(found) // 4 : upto[start]] = np.frombuffer(found, "<i4")
+        return out, np.diff(np.append(0, upto)[ends], prepend=0).astype(np.int32)
+
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
+        """Ids of one text."""
+        return self.encode_all([text], [document])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
+def _few_chars(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices of up to 500 that hold ``CHARS_AT_ONCE`` unless a single text is longer."""
+    start, chars = 0, 0
+    for i, n in enumerate(pc.utf8_length(batch["text"]).to_pylist()):
+        if i > start and (i - start == 500 or chars + n > CHARS_AT_ONCE):
+            yield batch.slice(start, i - start)
+            start, chars = i, 0
+        chars += n
+    if batch.num_rows > start:
+        yield batch.slice(start)
+
+
 def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42, copy: Column | None = None) -> DataFrame:
     """Encode every text and decode it again.
 
@@ -165,14 +316,12 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 4
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = built(("pieces", digest, dropout, seed), lambda: Codec(model.value, dropout, seed))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                texts, documents = rows["text"].to_pylist(), rows["document"].to_pylist()
-                ids = [codec.encode(t, d) for t, d in zip(texts, documents)]
-                sizes = np.array([len(x) for x in ids], np.int32)
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                restored = [codec.decode(x) == t for x, t in zip(ids, texts)]
+            for rows in _few_chars(batch):
+                texts = rows["text"].to_pylist()
+                ids, sizes = codec.encode_all(texts, rows["document"].to_pylist())
+                offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                restored = [codec.decode(ids[a:b]) == t for a, b, t in zip(offsets, offsets[1:], texts)]
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], lists, pa.array(sizes), pa.array(restored)], ["doc_id", "pieces", "n_pieces", "restored"]
                 )

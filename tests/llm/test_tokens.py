@@ -46,6 +46,25 @@ def test_every_occurrence_of_a_word_has_its_own_draw(spark, piece_model):
     assert len({tuple(r.pieces) for r in rows}) == 4 and all(r.restored for r in rows)
 
 
+def test_short_words_are_cut_side_by_side_like_single_ones(texts, piece_model, monkeypatch):
+    with open(piece_model, "rb") as f:
+        data = f.read()
+    # Made up for the test: line breaks, runs of spaces, space marks and signs that no piece has.
+    texts = [t or "" for t in texts] + ["", " ", "\n", "  \n\n a ", "\u2581x \u2581\u2581 y", "\U0001f389\U0001f389 \u1401\u1402 end", "x" * 17 + " " + "y" * 15]
+    numbers = list(range(-2, len(texts) - 2))
+    for dropout in (0.0, 0.1, 0.6, 1.0):
+        codec = merge_dropout.Codec(data, dropout, 1)
+        ids, sizes = codec.encode_all(texts, numbers)
+        assert [codec.decode(x) for x in np.split(ids, np.cumsum(sizes)[:-1])] == texts
+        with monkeypatch.context() as m:
+            m.setattr(merge_dropout, "SHORT", 0)
+            alone = [codec.encode(t, n) for t, n in zip(texts, numbers)]
+        assert sizes.tolist() == list(map(len, alone)) and ids.tolist() == np.concatenate(alone).tolist()
+    codec = merge_dropout.Codec(data, 0.1, 1)
+    codec.encode_all(["the garden of words"] * 50, list(range(50)))
+    assert not codec.whole
+
+
 def test_without_dropout_pieces_are_those_of_the_library(texts, piece_model):
     with open(piece_model, "rb") as f:
         data = f.read()
