@@ -22,6 +22,8 @@ _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
 SLOT_BITS = 20
 # Texts whose runs a Python worker holds at the same time.
 TEXTS_AT_ONCE = 200
+# Up to so many strings are looked for in every text one by one, which then costs less than filing it under its runs.
+FEW_STRINGS = 200
 # All Unicode white space; none lies beyond the ideographic space.
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
@@ -124,9 +126,9 @@ def runs(text: str) -> np.ndarray:
 
 
 def all_runs(text: str) -> np.ndarray:
-    """Every run of one, two and three characters."""
+    """Every run of one, two and three characters, repeats included."""
     three = runs(text + "\0\0")
-    return np.unique(np.concatenate([three, three >> 21 << 21, three >> 42 << 42]))
+    return np.concatenate([three, three >> 21 << 21, three >> 42 << 42])
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
@@ -140,12 +142,34 @@ def file_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterato
             rows = batch.slice(start, TEXTS_AT_ONCE)
             found = []
             for t, c in zip(rows["t"].to_pylist(), rows["c"].to_pylist()):
-                codes = np.union1d(all_runs(t), all_runs(c))
-                found.append(codes[wanted[_slots(codes)]])
+                codes = np.concatenate([all_runs(t), all_runs(c)])
+                found.append(np.unique(codes[wanted[_slots(codes)]]))
             places = np.repeat(np.arange(len(found)), [len(x) for x in found])
             yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(places)), pa.array(np.concatenate(found))], ["id", "run"])
 
 
+def find_strings(batches: Iterator[pa.RecordBatch], strings: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+    """``q`` and ``id`` for each of ``strings`` that a text (``id``, ``t``, ``c``) contains, a few texts at a time.
+
+    ``strings`` pairs every ``q`` with its lower-cased bytes. Lower-casing bytes changes A-Z only.
+    """
+    names = pa.array([q for q, _ in strings], "string")
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            rows = batch.slice(start, TEXTS_AT_ONCE)
+            texts = [[(x or b"").lower() for x in rows[c].cast("binary").to_pylist()] for c in ("t", "c")]
+            # Most strings are rare, and one look at all these texts tells that none has them.
+            together = b"\xff".join(texts[0] + texts[1])
+            likely = [(k, folded) for k, (_, folded) in enumerate(strings) if folded in together]
+            places, found = [], []
+            for place, (t, c) in enumerate(zip(*texts)):
+                hits = [k for k, folded in likely if folded in t or folded in c]
+                places += [place] * len(hits)
+                found += hits
+            if found:
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(found)), rows["id"].take(pa.array(places))], ["q", "id"])
+
+
 def _candidates(texts: DataFrame, qs: DataFrame) -> DataFrame:
     """Pairs of ``q`` and ``id`` of the texts (``id``, ``t``, ``c``) in which the rarest run of ``q`` occurs."""
     ship_package(texts.sparkSession)
@@ -177,21 +201,40 @@ def _candidates(texts: DataFrame, qs: DataFrame) -> DataFrame:
     return filed.join(rarest, "run").select("q", "id")
 
 
-def search_batch(visible: DataFrame, queries: DataFrame) -> DataFrame:
+def _hits_of_few(texts: DataFrame, strings: list[tuple[str, bytes]]) -> DataFrame:
+    """Pairs of ``q`` and ``id`` for a short list of strings, found while reading the texts once."""
+    ship_package(texts.sparkSession)
+    return texts.select(F.col("id").cast("long"), "t", "c").mapInArrow(lambda batches: find_strings(batches, strings), "q string, id long")
+
+
+def _hits_of_many(texts: DataFrame, qs: DataFrame) -> DataFrame:
+    """Pairs of ``q`` and ``id`` for any number of strings, each looked for only in the texts that have its rarest run."""
+    texts = texts.select("id", ascii_lower("t").alias("t"), ascii_lower("c").alias("c"))
+    found = F.coalesce(F.col("t").contains(F.col("folded")), F.lit(False)) | F.coalesce(F.col("c").contains(F.col("folded")), F.lit(False))
+    return _candidates(texts, qs).join(texts, "id").join(qs, "q").where(found).select("q", "id")
+
+
+def search_batch(visible: DataFrame, queries: DataFrame, posts: DataFrame | None = None) -> DataFrame:
     """Run the public search for a table of strings ``q`` at once, hits ranked per string.
 
-    Posts are filed under their runs of three characters, of which only those are
-    kept that some string has. Each string is looked up under its rarest run, and
-    only the posts found there are searched for the whole string; one with a run that
-    no post has is done at once. Ranking per string is skew-safe, so a string matching
+    Up to ``FEW_STRINGS`` are looked for in every post. For more, posts are filed
+    under their runs of three characters, of which only those are kept that some
+    string has. Each string is looked up under its rarest run, and only the posts
+    found there are searched for the whole string; one with a run that no post has
+    is done at once. Ranking per string is skew-safe, so a string matching
     a third of all posts is still spread over all tasks.
+
+    ``posts`` may give the table that ``visible`` was chosen from. Its texts are then
+    searched where they are stored, and only ids meet the visible posts.
     """
     qs = queries.select("q").where(F.col("q").isNotNull() & (F.col("q") != "")).distinct()
     qs = qs.select("q", ascii_lower("q").alias("folded"))
-    posts = visible.select("id", "published_at", "created_at", ascii_lower("title").alias("t"), ascii_lower("content").alias("c"))
-    found = F.coalesce(F.col("t").contains(F.col("folded")), F.lit(False)) | F.coalesce(F.col("c").contains(F.col("folded")), F.lit(False))
-    hits = _candidates(posts.select("id", "t", "c"), qs).join(posts, "id").join(qs, "q").where(found)
-    ranked = position_in_order(hits.select("q", "id", "published_at", "created_at"), feed_order(), by=["q"], name="rank")
+    texts = (visible if posts is None else posts).select("id", F.col("title").alias("t"), F.col("content").alias("c"))
+    first = [(r["q"], bytes(r["folded"])) for r in qs.select("q", F.col("folded").cast("binary")).limit(FEW_STRINGS + 1).collect()]
+    hits = _hits_of_few(texts, first) if len(first) <= FEW_STRINGS else _hits_of_many(texts, qs)
+    # Ranking reads the hits twice, so they are kept.
+    shown = hits.distinct().join(visible.select("id", "published_at", "created_at"), "id").checkpoint()
+    ranked = position_in_order(shown.select("q", "id", "published_at", "created_at"), feed_order(), by=["q"], name="rank")
     return ranked.select("q", F.col("id").alias("post_id"), F.col("rank").cast("int"))
 
 

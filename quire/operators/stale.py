@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.feeds import RELATED_COUNT
 from quire.operators.pages import card, card_texts, page_of, post_details, related_strips
 from quire.operators.posts import visible_posts
 
 LIST = ["kind", "list_key"]
+# Up to so many ids are sent to every task; the posts and comments they pick are then filtered where they are stored.
+FEW_IDS = 1_000_000
 
 
 def _change(was: Column, is_: Column) -> Column:
@@ -71,23 +74,30 @@ def compare_post_pages(
     """
     shown = lambda state: visible_posts(state["posts"], users, categories).where(F.col("slug").isNotNull())
     place = lambda state, name: shown(state).select("id", F.struct("slug", "category_id").alias(name))
-    moved = related_strips(before["posts"]).withColumnRenamed("strip", "old").join(
-        related_strips(after["posts"]).withColumnRenamed("strip", "new"), "category_id", "full_outer"
-    ).where(~F.col("old").eqNullSafe(F.col("new"))).select("category_id")
+    strips = [related_strips(state["posts"]).checkpoint() for state in (before, after)]
+    differing = strips[0].withColumnRenamed("strip", "old").join(
+        strips[1].withColumnRenamed("strip", "new"), "category_id", "full_outer"
+    ).where(~F.col("old").eqNullSafe(F.col("new"))).checkpoint()
+    # The last place of a strip is seen only on the pages of the posts before it; all others show the first places.
+    first = lambda name: F.slice(name, 1, RELATED_COUNT)
+    moved = differing.where(~first("old").eqNullSafe(first("new"))).select("category_id")
+    listed = differing.select(F.explode(F.array("old.id", "new.id")).alias("ids")).select(F.explode("ids").alias("id"))
     posts = place(before, "old").join(place(after, "new"), "id", "full_outer").checkpoint()
     gone_or_new = posts.where(F.col("old").isNull() | F.col("new").isNull())
     neighbours = [posts.join(moved, F.col(f"{side}.category_id") == moved["category_id"], "left_semi") for side in ("old", "new")]
-    suspects = posts.join(touched, "id", "left_semi").unionByName(gone_or_new)
+    suspects = posts.join(touched.unionByName(listed), "id", "left_semi").unionByName(gone_or_new)
     for rows in neighbours:
         suspects = suspects.unionByName(rows)
     slugs = suspects.select(F.explode(F.array("old.slug", "new.slug")).alias("slug")).where(F.col("slug").isNotNull()).distinct().checkpoint()
 
-    def records(state: dict[str, DataFrame], name: str) -> DataFrame:
+    def records(state: dict[str, DataFrame], strips: DataFrame, name: str) -> DataFrame:
         wanted = shown(state).join(slugs, "slug", "left_semi").select("id", "slug").checkpoint()
-        found = post_details(state["posts"], users, categories, state["comments"], only=wanted)
+        ids = wanted.select("id")
+        only = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+        found = post_details(state["posts"], users, categories, state["comments"], only, strips)
         return found.select("id", F.struct(*found.columns).alias(name)).join(wanted, "id")
 
-    return records(before, "old").join(records(after, "new"), ["slug", "id"], "full_outer")
+    return records(before, strips[0], "old").join(records(after, strips[1], "new"), ["slug", "id"], "full_outer")
 
 
 def stale_post_pages(compared: DataFrame) -> DataFrame:

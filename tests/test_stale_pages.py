@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import changes, edits, pages
+from quire.operators import changes, edits, pages, stale
 from quire.plans import job
 from quire.sources.tables import SCHEMAS, Site, table_path
 
@@ -87,6 +87,18 @@ def test_stale_pages_of_a_small_site(spark, root, tmp_path):
     assert [r.list_key for r in spark.read.parquet(f"{out}/removed").collect()] == ["last"]
 
 
+def test_only_posts_that_may_show_a_change_are_compared(spark):
+    """Post 4 is fourth in its category, so only the pages of the three posts before it list it."""
+    table = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    users = table("users", [(1, "ann", "ann@example.com", "Ann", "Lee", True, T0)])
+    categories = table("categories", [(1, "Tea", "tea", "", T0)])
+    before = {"posts": table("posts", [post(i, f"p{i}") for i in range(1, 8)]), "comments": table("comments", [])}
+    title = F.when(F.col("id") == 4, "New").otherwise(F.col("title"))
+    after = before | {"posts": before["posts"].withColumn("title", title)}
+    compared = stale.compare_post_pages(before, after, users, categories, spark.createDataFrame([(4,)], "id long")).collect()
+    assert {r.slug for r in compared} == {"p4", "p5", "p6", "p7"} and all(r.old != r.new for r in compared)
+
+
 @pytest.mark.parametrize("folder, days", [("sf0.001", 120), ("odd", 30)])
 def test_stale_pages_equal_a_full_comparison(spark, data_dir, folder, days):
     s = Site(spark, f"{data_dir}/{folder}")
